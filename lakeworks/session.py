@@ -71,3 +71,30 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names a single file rather than a folder."""
     fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def stable_scratch_path(spark: SparkSession, purpose: str, *key_parts: object) -> str:
+    """A path under the checkpoint root that is the same for the same key.
+
+    Used for outputs that are written once and reused, such as a Parquet
+    copy of a source table; the key names the source and its version.
+    """
+    import hashlib
+    digest = hashlib.sha1("\x1f".join(map(str, key_parts)).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/lakeworks/{purpose}-{digest}"
+
+
+def file_signature(spark: SparkSession, path: str) -> str:
+    """Length and modification time of a file or folder, to key derived copies."""
+    fs, hpath = _hadoop_path(spark, path)
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder; empty when it does not exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
