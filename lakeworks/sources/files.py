@@ -1,0 +1,52 @@
+"""File sources: text lines, CSV and Parquet, whole or with only some columns."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def scan_text(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """One row per line (column ``value``), LF-separated so a CR stays part of its line."""
+    df = spark.read.option("lineSep", "\n").text(path)
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    return df
+
+
+def scan_csv(spark: SparkSession, path: str | Sequence[str], schema: StructType | str | None = None) -> DataFrame:
+    """CSV with a header; quotes doubled inside quoted fields. Without a schema, types are inferred."""
+    reader = spark.read.option("header", "true").option("escape", '"')
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(path)
+
+
+def scan_csv_columns(spark: SparkSession, path: str, columns: Sequence[str],
+                     schema: StructType | str | None = None) -> DataFrame:
+    """Only the named CSV columns; the CSV reader parses no other column."""
+    return scan_csv(spark, path, schema).select(*columns)
+
+
+def scan_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Parquet, partition columns recovered from folder names (typed by ``schema`` if given)."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
+def scan_parquet_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Only the named Parquet columns; the scan's ReadSchema holds just these."""
+    return spark.read.parquet(path).select(*columns)
+
+
+def from_values(spark: SparkSession, rows: Sequence, schema: StructType | str) -> DataFrame:
+    """A small DataFrame from literal rows (scalars need a one-column schema)."""
+    rows = [r if isinstance(r, (tuple, list, dict)) else (r,) for r in rows]
+    return spark.createDataFrame(rows, schema)
+
+
+def with_source_file(df: DataFrame) -> DataFrame:
+    """Add the path of the file each row was read from."""
+    return df.withColumn("source_file", F.col("_metadata.file_path"))
