@@ -33,9 +33,11 @@ def term_cell_hits(df: DataFrame, cols: Sequence[str], term: str) -> DataFrame:
     """One row per column plus '*': data rows with the term in that cell; '*' sums them."""
     hits = [F.count_if(contains_term(_text(c), term)).alias(c) for c in cols]
     wide = df.agg(F.count(F.lit(1)).alias("total_rows"), *hits)
-    wide = wide.withColumn("*", sum((F.col(f"`{c}`") for c in cols), F.lit(0)).cast("bigint"))
-    return wide.unpivot(["total_rows"], list(cols) + ["*"], "column", "hits").select(
-        "column", "total_rows", "hits")
+    # The sum is named '*' only after unpivoting, where a '*' name would read as "all columns".
+    wide = wide.withColumn("_all_columns", sum((F.col(f"`{c}`") for c in cols), F.lit(0)).cast("bigint"))
+    long = wide.unpivot(["total_rows"], list(cols) + ["_all_columns"], "column", "hits")
+    label = F.when(F.col("column") == "_all_columns", F.lit("*")).otherwise(F.col("column"))
+    return long.select(label.alias("column"), "total_rows", "hits")
 
 
 def term_hits_all_columns(df: DataFrame, term: str, cols: Sequence[str] | None = None) -> DataFrame:

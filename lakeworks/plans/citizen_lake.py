@@ -262,7 +262,10 @@ def daily_population_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     grid = current.select("country").distinct().select(
         "country", F.explode(F.array(*[F.lit(d) for d in days]) if days else F.array().cast("array<date>"))
         .alias("load_date"))
-    filled = grid.join(new, ["country", "load_date"], "left").fillna(0, ["new_citizens"])
+    # country may be NULL (an empty field), so it is matched null-safely.
+    on = grid["country"].eqNullSafe(new["country"]) & (grid["load_date"] == new["load_date"])
+    filled = (grid.join(new, on, "left").select(grid["country"], grid["load_date"], new["new_citizens"])
+              .fillna(0, ["new_citizens"]))
     w = Window.partitionBy("country").orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
     return filled.select("country", "load_date", F.col("new_citizens").cast("bigint").alias("new_citizens"),
                          F.sum("new_citizens").over(w).cast("bigint").alias("known_citizens"))
