@@ -217,3 +217,50 @@ CITIZEN_HEADER_STRIP_SQL = (
 CITIZEN_FIELD_EXTRACT_SQL = (
     f"WITH raw AS ({_RAW_LINES_SQL}) "
     "SELECT file_name, CAST(line_no AS BIGINT) AS line_no, parts[5] AS field FROM raw")
+
+# DuckDB SQL for the typed reports. A data line fully matches nine CSV fields,
+# the first twelve digits; each field is unquoted and empty fields are NULL.
+_FIELD_RE = '"(?:[^"]|"")*"|[^,"]*'
+_DATA_LINE_RE = "[0-9]{12}" + f",(?:{_FIELD_RE})" * 8
+_NAMES = ["id", "name", "birth_date", "gender", "country", "city", "email", "occupation", "updated_at"]
+_GROUPS = "^([0-9]{12})" + f",({_FIELD_RE})" * 8 + "$"
+
+
+def _unquoted(name: str) -> str:
+    f = f"f.{name}"
+    return (f"nullif(CASE WHEN starts_with({f}, '\"') THEN replace({f}[2:-2], '\"\"', '\"') "
+            f"ELSE {f} END, '') AS {name}")
+
+
+DATA_LINES_SQL = (
+    "SELECT file_name, CAST(line_no AS BIGINT) AS line_no, load_date, value, "
+    + ", ".join(_unquoted(n) for n in _NAMES) +
+    " FROM (SELECT *, regexp_extract(value, '" + _GROUPS + "', ['" + "', '".join(_NAMES) + "']) AS f "
+    "FROM citizen_lines WHERE regexp_full_match(value, '" + _DATA_LINE_RE + "') "
+    f"AND value <> '{CITIZEN_HEADER}')")
+
+POPULATION_BY_COUNTRY_SQL = (
+    f"WITH d AS ({DATA_LINES_SQL}) SELECT country, COUNT(*) AS population FROM d GROUP BY country")
+
+COUNTRY_POPULATION_RANKING_SQL = (
+    f"WITH p AS ({POPULATION_BY_COUNTRY_SQL}) "
+    "SELECT CAST(row_number() OVER (ORDER BY population DESC, country ASC NULLS LAST) AS INTEGER) AS rank, "
+    "country, population FROM p")
+
+DAILY_LINE_COUNTS_SQL = (
+    f"WITH d AS ({DATA_LINES_SQL}), "
+    "dc AS (SELECT file_name, COUNT(*) AS n FROM d GROUP BY 1), "
+    f"l AS (SELECT file_name, load_date, COUNT(*) AS lines, COUNT(*) FILTER (WHERE value = '{CITIZEN_HEADER}') "
+    "AS header_lines FROM citizen_lines GROUP BY 1, 2) "
+    "SELECT l.file_name, l.load_date, l.lines, l.header_lines, COALESCE(dc.n, 0) AS data_lines, "
+    "l.lines - l.header_lines - COALESCE(dc.n, 0) AS bad_lines FROM l LEFT JOIN dc USING (file_name)")
+
+CITIZEN_DUPLICATE_REPORT_SQL = (
+    f"WITH d AS ({DATA_LINES_SQL}) "
+    "SELECT CAST(id AS BIGINT) AS id, COUNT(*) AS lines, COUNT(*) - COUNT(DISTINCT value) AS exact_copies, "
+    "COUNT(DISTINCT value) AS versions, COUNT(DISTINCT load_date) AS days, min(load_date) AS first_seen, "
+    "max(load_date) AS last_seen FROM d GROUP BY 1 HAVING COUNT(*) >= 2")
+
+POPULATION_BY_CITY_COLUMN_SQL = (
+    f"WITH d AS ({DATA_LINES_SQL}) "
+    "SELECT 'city' AS column_name, city AS value, COUNT(*) AS population FROM d WHERE city IS NOT NULL GROUP BY city")

@@ -53,3 +53,30 @@ def name_text_features(spark: SparkSession, tables_dir: str, term: str = "french
     feats = text_features(_records(spark, tables_dir), "name", term, pattern)
     return feats.select("file_name", "line_no", "lowered", "stripped", "length", "has_term",
                         "occurrences", "first_match")
+
+
+def _count_sql(col: str, term: str) -> str:
+    low = f"lower(coalesce({col}, ''))"
+    return f"((length({low}) - length(replace({low}, '{term}', ''))) // length('{term}'))"
+
+
+def _hit_sql(col: str, term: str) -> str:
+    return f"CAST(contains(lower(coalesce({col}, '')), '{term}') AS INTEGER)"
+
+
+# DuckDB SQL stating what the default term reports return, over citizen_lines.
+def _data_lines_sql() -> str:
+    from lakeworks.plans.citizen_reports import DATA_LINES_SQL
+    return DATA_LINES_SQL
+
+
+TERM_OCCURRENCES_SQL = (
+    f"WITH d AS ({_data_lines_sql()}) SELECT 'french' AS term, COUNT(*) AS total_rows, "
+    f"CAST(COALESCE(SUM({_count_sql('name', 'french')} + {_count_sql('country', 'french')}), 0) AS BIGINT) "
+    "AS occurrences FROM d")
+
+TERM_STATS_BY_LOAD_DATE_SQL = (
+    f"WITH d AS ({_data_lines_sql()}) SELECT load_date, COUNT(*) AS rows, "
+    f"CAST(SUM({_count_sql('name', 'french')} + {_count_sql('country', 'french')}) AS BIGINT) AS occurrences, "
+    f"CAST(SUM({_hit_sql('name', 'french')} + {_hit_sql('country', 'french')}) AS BIGINT) AS cell_hits "
+    "FROM d GROUP BY load_date")

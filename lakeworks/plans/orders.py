@@ -220,11 +220,11 @@ FIRST_ORDERS_SQL = (
     "ORDER BY order_id, updated_at, load_date LIMIT 20")
 
 _CURRENT_ORDERS_SQL = (
-    "SELECT order_id, arg_max(customer_id, updated_at) AS customer_id, "
-    "arg_max(order_date, updated_at) AS order_date, "
-    "upper(trim(arg_max(order_status, updated_at))) AS order_status, max(updated_at) AS updated_at, "
-    "COUNT(DISTINCT updated_at) AS versions, min(load_date) AS first_load_date "
-    "FROM order_extract GROUP BY order_id")
+    "WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) AS rn "
+    "FROM order_extract), agg AS (SELECT order_id, COUNT(DISTINCT updated_at) AS versions, "
+    "min(load_date) AS first_load_date FROM order_extract GROUP BY order_id) "
+    "SELECT r.order_id, r.customer_id, r.order_date, upper(trim(r.order_status)) AS order_status, r.updated_at, "
+    "a.versions, a.first_load_date FROM ranked r JOIN agg a USING (order_id) WHERE r.rn = 1")
 
 ORDER_WAREHOUSE_SYNC_SQL = _CURRENT_ORDERS_SQL
 

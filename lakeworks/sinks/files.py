@@ -18,8 +18,12 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Reading: an unquoted empty field is NULL and a quoted "" is empty text. The
+# default nullValue ("") would turn both into NULL, so it is set to a
+# character that CSV text does not carry.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
