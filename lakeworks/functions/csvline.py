@@ -20,6 +20,16 @@ RECORD_PATTERN = f"^{_FIELD}(?:,{_FIELD})*+\\z"
 FIELD_PATTERN = f"(?<=^|,)({_FIELD})"
 
 
+def record_pattern(n_fields: int, first_field: str | None = None) -> str:
+    """A pattern matching exactly the lines that parse as ``n_fields`` CSV fields.
+
+    ``first_field`` optionally restricts the first field's text (after
+    unquoting; the quoted form is accepted too, without inner quotes).
+    """
+    first = _FIELD if first_field is None else f'(?:{first_field}|"{first_field}")'
+    return f"^{first}(?:,{_FIELD}){{{n_fields - 1}}}\\z"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -29,12 +39,18 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def csv_fields(c) -> Column:
-    """The fields of a line parsed as one CSV record, unquoted; NULL if it is not one."""
+def split_record(c) -> Column:
+    """The unquoted fields of a line already known to be one CSV record."""
     line = _col(c)
     found = F.when(line == "", F.array(F.lit(""))).otherwise(
         F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1))
-    return F.when(line.rlike(RECORD_PATTERN), F.transform(found, _unquote))
+    return F.transform(found, _unquote)
+
+
+def csv_fields(c) -> Column:
+    """The fields of a line parsed as one CSV record, unquoted; NULL if it is not one."""
+    line = _col(c)
+    return F.when(line.rlike(RECORD_PATTERN), split_record(line))
 
 
 def raw_fields(c, sep: str = ",") -> Column:

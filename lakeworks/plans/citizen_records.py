@@ -13,13 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.functions.csvline import csv_fields, empty_to_null, raw_field
+from lakeworks.functions.csvline import csv_fields, empty_to_null, raw_field, record_pattern, split_record
 from lakeworks.functions.dates import parse_date, parse_timestamp_ntz
 
 # The header line of every citizens file, and the nine column names in order.
 CITIZEN_HEADER = "id,name,birth_date,gender,country,city,email,occupation,updated_at"
 CITIZEN_COLUMNS = tuple(CITIZEN_HEADER.split(","))
-_ID_SHAPE = r"^[0-9]{12}$"
+# One pattern decides "data line": nine CSV fields, the first twelve digits.
+DATA_LINE_PATTERN = record_pattern(len(CITIZEN_COLUMNS), "[0-9]{12}")
+
+
+def is_data_line(value, header: str = CITIZEN_HEADER):
+    """Whether a line is a data line; a single regular-expression test, no field split."""
+    value = F.col(value) if isinstance(value, str) else value
+    return (value != F.lit(header)) & value.rlike(DATA_LINE_PATTERN)
 
 
 def classify_lines(lines: DataFrame, header: str = CITIZEN_HEADER) -> DataFrame:
@@ -27,16 +34,18 @@ def classify_lines(lines: DataFrame, header: str = CITIZEN_HEADER) -> DataFrame:
     parsed = lines.withColumn("fields", csv_fields("value"))
     n_fields = F.when(F.col("fields").isNotNull(), F.size("fields"))
     is_header = F.col("value") == F.lit(header)
-    is_data = (~is_header & F.col("fields").isNotNull()
-               & (F.size("fields") == len(CITIZEN_COLUMNS))
-               & F.coalesce(F.get("fields", 0).rlike(_ID_SHAPE), F.lit(False)))
+    is_data = is_data_line("value", header)
     return parsed.select("*", n_fields.alias("n_fields"), is_header.alias("is_header"),
                          is_data.alias("is_data"))
 
 
 def citizen_text_fields(lines: DataFrame, header: str = CITIZEN_HEADER) -> DataFrame:
-    """Data lines with their nine fields as text (empty fields NULL)."""
-    data = classify_lines(lines, header).where("is_data")
+    """Data lines with their nine fields as text (empty fields NULL).
+
+    The filter is one pattern test on the raw line, and fields are split only
+    for the lines that pass, once per line.
+    """
+    data = lines.where(is_data_line("value", header)).withColumn("fields", split_record("value"))
     cols = [empty_to_null(F.get("fields", i)).alias(name) for i, name in enumerate(CITIZEN_COLUMNS)]
     return data.select("file_name", "line_no", "load_date", "value", *cols)
 
