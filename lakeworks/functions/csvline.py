@@ -47,6 +47,20 @@ def split_record(c) -> Column:
     return F.transform(found, _unquote)
 
 
+def split_valid_record(c, n_fields: int) -> Column:
+    """The unquoted fields of a line known to hold exactly ``n_fields`` CSV fields.
+
+    Uses Spark's CSV parser, which is cheaper than pattern extraction; it is
+    only applied after a record pattern has accepted the line, so quoting is
+    well-formed and the field count is right. Empty fields come back NULL.
+    """
+    schema = ", ".join(f"f{i} string" for i in range(n_fields))
+    parsed = F.from_csv(_col(c), schema, {"sep": ",", "quote": '"', "escape": '"',
+                                          "ignoreLeadingWhiteSpace": "false",
+                                          "ignoreTrailingWhiteSpace": "false"})
+    return F.array(*[parsed[f"f{i}"] for i in range(n_fields)])
+
+
 def csv_fields(c) -> Column:
     """The fields of a line parsed as one CSV record, unquoted; NULL if it is not one."""
     line = _col(c)

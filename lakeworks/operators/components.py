@@ -41,25 +41,35 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(to_min.unionByName(self_to_min))
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every node has at most one edge to a smaller node, and that node has none.
+
+    Canonical edges of such a graph are disjoint stars around their smallest
+    node, so the components are found. One aggregate over the edges checks it.
+    """
+    out_deg = edges.select(F.col("src").alias("node"), F.lit(1).alias("out_edges"), F.lit(0).alias("in_edges"))
+    in_deg = edges.select(F.col("dst").alias("node"), F.lit(0).alias("out_edges"), F.lit(1).alias("in_edges"))
+    degrees = out_deg.unionByName(in_deg).groupBy("node").agg(
+        F.sum("out_edges").alias("o"), F.sum("in_edges").alias("i"))
+    return degrees.where((F.col("o") > 1) | ((F.col("o") > 0) & (F.col("i") > 0))).limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component) for every node on an edge; component = smallest node id.
 
-    ``edges`` has columns src and dst of one comparable type. Raises if the
-    rounds do not converge within ``max_rounds``.
+    ``edges`` has columns src and dst of one comparable type. Rounds stop as
+    soon as the edges form disjoint stars around their smallest node. Raises
+    if that does not happen within ``max_rounds``.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(edges.sparkSession)
     current = _canonical(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = (nxt.exceptAll(current).limit(1).count() > 0
-                   or current.exceptAll(nxt).limit(1).count() > 0)
-        current = nxt
-        if not changed:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    # Converged: every edge points a node at its component's smallest node.
+    rounds = 0
+    while not _is_star_forest(current):
+        rounds += 1
+        if rounds > max_rounds:
+            raise RuntimeError("connected components did not converge")
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+    # Every edge now points a node at its component's smallest node.
     roots = current.select("dst").distinct().select(F.col("dst").alias("node"), F.col("dst").alias("component"))
     members = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
-    return members.unionByName(roots).groupBy("node").agg(F.min("component").alias("component"))
+    return members.unionByName(roots)

@@ -35,7 +35,7 @@ ARRIVAL = ("load_date", "file_name", "line_no")
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "citizen_lines")
+    return read_table(spark, tables_dir, "citizen_lines", spread=True)
 
 
 # ------------------------------------------------------------ Parquet copies

@@ -52,4 +52,4 @@ def cluster_ids(records: DataFrame) -> DataFrame:
 
 def citizen_record_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of citizen ids linked by email or by name and birth date."""
-    return cluster_ids(citizen_records(read_table(spark, tables_dir, "citizen_lines")))
+    return cluster_ids(citizen_records(read_table(spark, tables_dir, "citizen_lines", spread=True)))

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.functions.csvline import csv_fields, empty_to_null, raw_field, record_pattern, split_record
+from lakeworks.functions.csvline import (csv_fields, empty_to_null, raw_field, record_pattern,
+                                        split_valid_record)
 from lakeworks.functions.dates import parse_date, parse_timestamp_ntz
 
 # The header line of every citizens file, and the nine column names in order.
@@ -43,9 +44,10 @@ def citizen_text_fields(lines: DataFrame, header: str = CITIZEN_HEADER) -> DataF
     """Data lines with their nine fields as text (empty fields NULL).
 
     The filter is one pattern test on the raw line, and fields are split only
-    for the lines that pass, once per line.
+    for the lines that pass, once per line, by Spark's CSV parser.
     """
-    data = lines.where(is_data_line("value", header)).withColumn("fields", split_record("value"))
+    data = (lines.where(is_data_line("value", header))
+            .withColumn("fields", split_valid_record("value", len(CITIZEN_COLUMNS))))
     cols = [empty_to_null(F.get("fields", i)).alias(name) for i, name in enumerate(CITIZEN_COLUMNS)]
     return data.select("file_name", "line_no", "load_date", "value", *cols)
 

@@ -22,7 +22,7 @@ from lakeworks.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "citizen_lines")
+    return read_table(spark, tables_dir, "citizen_lines", spread=True)
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from lakeworks.sources.tables import read_table
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return citizen_records(read_table(spark, tables_dir, "citizen_lines"))
+    return citizen_records(read_table(spark, tables_dir, "citizen_lines", spread=True))
 
 
 def term_occurrences(spark: SparkSession, tables_dir: str, term: str = "french",
@@ -38,7 +38,7 @@ def term_cell_hits(spark: SparkSession, tables_dir: str, term: str = "french",
 
 def term_hits_all_columns(spark: SparkSession, tables_dir: str, term: str = "french") -> DataFrame:
     """Cell hits of a term in each of the nine columns searched as field text, with a total."""
-    fields = citizen_text_fields(read_table(spark, tables_dir, "citizen_lines"))
+    fields = citizen_text_fields(read_table(spark, tables_dir, "citizen_lines", spread=True))
     return _term_hits_all_columns(fields, term, list(CITIZEN_COLUMNS))
 
 

@@ -69,7 +69,7 @@ def read_population(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def run_daily_population(spark: SparkSession, tables_dir: str, load_date: dt.date, warehouse: str) -> DataFrame:
     """Daily entry point: publish one load date's reports and return that day's rows."""
-    publish_population(spark, read_table(spark, tables_dir, "citizen_lines"), warehouse, load_date)
+    publish_population(spark, read_table(spark, tables_dir, "citizen_lines", spread=True), warehouse, load_date)
     return read_population(spark, warehouse).where(F.col("load_date") == F.lit(load_date))
 
 
@@ -79,7 +79,7 @@ def daily_population_report(spark: SparkSession, tables_dir: str, warehouse: str
     Publishes every landed day in one job (each day's partition replaced).
     """
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    publish_population(spark, read_table(spark, tables_dir, "citizen_lines"), warehouse)
+    publish_population(spark, read_table(spark, tables_dir, "citizen_lines", spread=True), warehouse)
     return read_population(spark, warehouse)
 
 
@@ -108,7 +108,7 @@ def nightly_lake_refresh(spark: SparkSession, tables_dir: str, root: str | None
         rows = action().count()
         steps.append((name, "ok", rows, round(time.monotonic() - started, 3)))
 
-    lines = read_table(spark, tables_dir, "citizen_lines")
+    lines = read_table(spark, tables_dir, "citizen_lines", spread=True)
     extract = read_table(spark, tables_dir, "order_extract")
     try:
         def land_citizens() -> DataFrame:

@@ -75,7 +75,7 @@ def fill_gender(records: DataFrame, model: DataFrame, prior: float) -> DataFrame
 
 def gender_from_name_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data line with its gender filled in where it is missing or non-standard."""
-    records = citizen_records(read_table(spark, tables_dir, "citizen_lines"))
+    records = citizen_records(read_table(spark, tables_dir, "citizen_lines", spread=True))
     prior = female_prior(records).first()["prior"]
     return fill_gender(records, train_gender_model(records), 0.5 if prior is None else prior)
 

@@ -199,7 +199,7 @@ def orders_by_citizen_country(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     cur = current_orders(_extract(spark, tables_dir))
     per_customer = cur.groupBy("customer_id", "order_status").agg(F.count(F.lit(1)).alias("orders"))
-    citizens = latest_citizens(citizen_records(read_table(spark, tables_dir, "citizen_lines"))).select(
+    citizens = latest_citizens(citizen_records(read_table(spark, tables_dir, "citizen_lines", spread=True))).select(
         F.col("id").alias("customer_id"), "country")
     joined = per_customer.join(citizens, "customer_id", "left")
     return joined.groupBy("country", "order_status").agg(

@@ -22,7 +22,7 @@ FILE_KEYS = ("file_id",)
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_files")
+    return read_table(spark, tables_dir, "text_files", spread=True)
 
 
 def text_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

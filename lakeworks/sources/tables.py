@@ -9,6 +9,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` from ``tables_dir``; column pruning and filters reach the scan.
+
+    ``spread`` is for jobs that spend much CPU per row (parsing, tokenizing):
+    when the stored files give fewer read tasks than the session has cores
+    (a few unsplittable files), rows are spread over all cores first. A
+    large table already yields more tasks than cores and is read as it is.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
