@@ -19,31 +19,43 @@ from pyspark.sql import functions as F
 from lakeworks.functions.text import WHITESPACE_CLASS, strip_ws
 from lakeworks.operators.components import connected_components
 from lakeworks.plans.citizen_records import citizen_records
+from lakeworks.session import checkpoint_root
 from lakeworks.sources.tables import read_table
 
 
 def link_keys(records: DataFrame) -> DataFrame:
-    """Distinct (key, id) pairs; a key is a normalized email or name with birth date."""
+    """Distinct (key, id) pairs from one pass over the records.
+
+    A key is a normalized email, or a normalized name with a valid birth
+    date. An id with no key keeps one row with a NULL key, so the pairs also
+    list every id.
+    """
     email = F.nullif(F.lower(strip_ws(F.col("email"))), F.lit(""))
     name = F.nullif(F.lower(strip_ws(F.regexp_replace("name", f"{WHITESPACE_CLASS}+", " "))), F.lit(""))
-    by_email = records.where(email.isNotNull()).select(F.concat(F.lit("e:"), email).alias("key"), "id")
-    by_name = (records.where(name.isNotNull() & F.col("birth_date").isNotNull())
-               .select(F.concat(F.lit("n:"), name, F.lit("|"), F.col("birth_date").cast("string")).alias("key"),
-                       "id"))
-    return by_email.unionByName(by_name).distinct()
+    name_key = F.when(name.isNotNull() & F.col("birth_date").isNotNull(),
+                      F.concat(F.lit("n:"), name, F.lit("|"), F.col("birth_date").cast("string")))
+    keys = F.filter(F.array(F.concat(F.lit("e:"), email), name_key), lambda k: k.isNotNull())
+    return records.select(F.explode_outer(keys).alias("key"), "id").distinct()
 
 
 def star_edges(keys: DataFrame) -> DataFrame:
     """Edges from every id of a key to the key's smallest id."""
-    smallest = keys.groupBy("key").agg(F.min("id").alias("root"))
-    return (keys.join(smallest, "key").where(F.col("id") != F.col("root"))
+    keyed = keys.where(F.col("key").isNotNull())
+    smallest = keyed.groupBy("key").agg(F.min("id").alias("root"))
+    return (keyed.join(smallest, "key").where(F.col("id") != F.col("root"))
             .select(F.col("id").alias("src"), F.col("root").alias("dst")))
 
 
 def cluster_ids(records: DataFrame) -> DataFrame:
-    """(id, cluster_id, size) for every id of the records."""
-    comps = connected_components(star_edges(link_keys(records)))
-    ids = records.select("id").distinct()
+    """(id, cluster_id, size) for every id of the records.
+
+    The (key, id) pairs are checkpointed once: the records are parsed a
+    single time, and every later step reads the much smaller pairs.
+    """
+    checkpoint_root(records.sparkSession)
+    pairs = link_keys(records).checkpoint(eager=True)
+    comps = connected_components(star_edges(pairs))
+    ids = pairs.select("id").distinct()
     assigned = ids.join(comps.withColumnRenamed("node", "id"), "id", "left").select(
         "id", F.coalesce("component", "id").alias("cluster_id"))
     sizes = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
