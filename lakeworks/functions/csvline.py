@@ -54,11 +54,15 @@ def split_valid_record(c, n_fields: int) -> Column:
     only applied after a record pattern has accepted the line, so quoting is
     well-formed and the field count is right. Empty fields come back NULL.
     """
+    line = _col(c)
     schema = ", ".join(f"f{i} string" for i in range(n_fields))
-    parsed = F.from_csv(_col(c), schema, {"sep": ",", "quote": '"', "escape": '"',
-                                          "ignoreLeadingWhiteSpace": "false",
-                                          "ignoreTrailingWhiteSpace": "false"})
-    return F.array(*[parsed[f"f{i}"] for i in range(n_fields)])
+    parsed = F.from_csv(line, schema, {"sep": ",", "quote": '"', "escape": '"',
+                                       "ignoreLeadingWhiteSpace": "false",
+                                       "ignoreTrailingWhiteSpace": "false"})
+    fields = F.array(*[parsed[f"f{i}"] for i in range(n_fields)])
+    # The CSV parser would end a record at a CR or LF; such rare lines are split by pattern.
+    has_break = line.contains("\r") | line.contains("\n")
+    return F.when(has_break, F.transform(split_record(line), lambda f: F.nullif(f, F.lit("")))).otherwise(fields)
 
 
 def csv_fields(c) -> Column:

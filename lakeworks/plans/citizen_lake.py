@@ -126,67 +126,64 @@ def citizen_batches_union(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- current state
 
-def snapshot_parts(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The mergeable state of the current citizens table.
+def version_rows(records: DataFrame) -> DataFrame:
+    """The mergeable state of the current citizens table: one row per distinct version.
 
-    ``current`` has one row per id with its newest version and first/last
-    day; ``versions`` has one row per distinct (id, version). Both merge by
-    union and re-aggregation, so merging is associative and idempotent.
+    A version is an id with the values of its 8 other fields. Each row keeps
+    the latest arrival of that version (load_date, file_name, line_no) and
+    the first and last day it was seen. States merge by union and
+    re-aggregation, so merging is associative and re-merging changes nothing.
     """
-    current = latest_by_key(
-        records, "id", ("updated_at",) + ARRIVAL, VERSION_FIELDS + ARRIVAL,
-        [F.min("load_date").alias("first_seen"), F.max("load_date").alias("last_seen")])
-    versions = records.select("id", F.struct(*VERSION_FIELDS).alias("version")).distinct()
-    return current, versions
+    return records.groupBy("id", *VERSION_FIELDS).agg(
+        F.max(F.struct(*ARRIVAL)).alias("arrival"),
+        F.min("load_date").alias("first_seen"), F.max("load_date").alias("last_seen"))
 
 
-def merge_snapshot_parts(a: tuple[DataFrame, DataFrame],
-                         b: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Merge two states; a version present in both counts once."""
-    both = a[0].unionByName(b[0])
-    current = latest_by_key(
-        both, "id", ("updated_at",) + ARRIVAL, VERSION_FIELDS + ARRIVAL,
-        [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")])
-    versions = a[1].unionByName(b[1]).distinct()
-    return current, versions
+def merge_version_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Merge two version states; a version present in both counts once."""
+    return a.unionByName(b).groupBy("id", *VERSION_FIELDS).agg(
+        F.max("arrival").alias("arrival"), F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"))
 
 
-def snapshot_view(parts: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """The current citizens table: one row per id, with its version count."""
-    current, versions = parts
-    counts = versions.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
-    return current.join(counts, "id").select("id", *VERSION_FIELDS, "versions", "first_seen", "last_seen")
+def snapshot_view(versions: DataFrame) -> DataFrame:
+    """The current citizens table: per id, the version with the greatest updated_at
+    (NULL lowest), ties to the latest arrival; with its version count and days."""
+    best = F.max(F.struct(F.col("updated_at").alias("o0"), F.col("arrival").alias("o1"),
+                          *[F.col(c).alias(c) for c in VERSION_FIELDS])).alias("_best")
+    agg = versions.groupBy("id").agg(best, F.count(F.lit(1)).alias("versions"),
+                                     F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    return agg.select("id", *[F.col("_best")[c].alias(c) for c in VERSION_FIELDS], "versions",
+                      "first_seen", "last_seen")
 
 
 def _latest_version_dir(spark: SparkSession, root: str) -> str | None:
     done = [n for n in list_children(spark, root)
-            if n.startswith("v=") and path_exists(spark, f"{root}/{n}/versions/_SUCCESS")]
+            if n.startswith("v=") and path_exists(spark, f"{root}/{n}/_SUCCESS")]
     return f"{root}/{done[-1]}" if done else None
 
 
-def read_snapshot_state(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame] | None:
-    """The latest complete state under ``root``, or None before the first merge."""
+def read_snapshot_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """The latest complete version state under ``root``, or None before the first merge."""
     latest = _latest_version_dir(spark, root)
-    if latest is None:
-        return None
-    return spark.read.parquet(f"{latest}/current"), spark.read.parquet(f"{latest}/versions")
+    return None if latest is None else spark.read.parquet(latest)
 
 
-def upsert_citizen_lines(spark: SparkSession, root: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def upsert_citizen_lines(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
     """Merge citizens lines (typically one day's) into the state under ``root``.
 
     Writes the merged state as the next version folder and returns it as
-    read back. Re-merging lines already merged gives an identical state.
+    read back; the lines are parsed once. Re-merging lines already merged
+    gives an identical state.
     """
-    new = snapshot_parts(citizen_records(lines))
+    new = version_rows(citizen_records(lines))
     old = read_snapshot_state(spark, root)
-    merged = new if old is None else merge_snapshot_parts(old, new)
+    merged = new if old is None else merge_version_rows(old, new)
     latest = _latest_version_dir(spark, root)
     number = 1 if latest is None else int(latest.rsplit("=", 1)[1]) + 1
     target = f"{root}/v={number:08d}"
-    merged[0].write.mode("overwrite").parquet(f"{target}/current")
-    merged[1].write.mode("overwrite").parquet(f"{target}/versions")
-    return spark.read.parquet(f"{target}/current"), spark.read.parquet(f"{target}/versions")
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def latest_citizens(records: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def nightly_lake_refresh(spark: SparkSession, tables_dir: str, root: str | None
             return spark.read.parquet(f"{root}/lake/orders")
 
         def merge_citizens() -> DataFrame:
-            return upsert_citizen_lines(spark, f"{root}/state/citizens", lines)[0]
+            return upsert_citizen_lines(spark, f"{root}/state/citizens", lines)
 
         def sync_orders() -> DataFrame:
             current_orders(spark.read.parquet(f"{root}/lake/orders")).write.mode("overwrite").parquet(

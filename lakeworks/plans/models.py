@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lakeworks.functions.text import WHITESPACE_CLASS, strip_ws
 from lakeworks.plans.citizen_records import citizen_records
 from lakeworks.plans.processes import MIB, cpu_mean, unique_samples
+from lakeworks.session import checkpoint_root
 from lakeworks.sources.tables import read_table
 
 STANDARD_GENDERS = ("Female", "Male")
@@ -45,7 +46,7 @@ def train_gender_model(records: DataFrame, smoothing: float = 1.0) -> DataFrame:
 
 
 def female_prior(records: DataFrame) -> DataFrame:
-    """One row: the share of 'Female' among clean records (the fallback estimate)."""
+    """One row: the share of 'Female' among clean records."""
     clean = records.where(F.col("gender").isin(*STANDARD_GENDERS))
     return clean.agg(F.avg((F.col("gender") == "Female").cast("double")).alias("prior"))
 
@@ -76,8 +77,11 @@ def fill_gender(records: DataFrame, model: DataFrame, prior: float) -> DataFrame
 def gender_from_name_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data line with its gender filled in where it is missing or non-standard."""
     records = citizen_records(read_table(spark, tables_dir, "citizen_lines", spread=True))
-    prior = female_prior(records).first()["prior"]
-    return fill_gender(records, train_gender_model(records), 0.5 if prior is None else prior)
+    checkpoint_root(spark)
+    model = train_gender_model(records).checkpoint(eager=True)
+    totals = model.agg(F.sum("females").alias("f"), F.sum(F.col("females") + F.col("males")).alias("n")).first()
+    prior = totals["f"] / totals["n"] if totals["n"] else 0.5
+    return fill_gender(records, model, prior)
 
 
 def gender_model_accuracy(records: DataFrame, holdout_buckets: int = 5) -> DataFrame:

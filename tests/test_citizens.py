@@ -157,8 +157,8 @@ def test_snapshot_merged_day_by_day_equals_whole(spark, small_dir, scratch):
     days = sorted(r[0] for r in lines.select("load_date").distinct().collect())
     root = f"{scratch}/daily"
     for day in days:
-        parts = citizen_lake.upsert_citizen_lines(spark, root, lines.where(F.col("load_date") == day))
-    assert rows(citizen_lake.snapshot_view(parts)) == rows(whole)
+        state = citizen_lake.upsert_citizen_lines(spark, root, lines.where(F.col("load_date") == day))
+    assert rows(citizen_lake.snapshot_view(state)) == rows(whole)
     again = citizen_lake.upsert_citizen_lines(spark, root, lines.where(F.col("load_date") == days[len(days) // 2]))
     assert rows(citizen_lake.snapshot_view(again)) == rows(whole)
 
