@@ -17,8 +17,8 @@ from pyspark.sql.types import (BooleanType, IntegerType, StringType, StructField
 
 from lakeworks.operators.search import term_summary
 from lakeworks.operators.versions import latest_by_key
-from lakeworks.plans.citizen_records import (citizen_records, citizen_text_fields,
-                                             RECORD_COLUMNS)
+from lakeworks.plans.citizen_records import (RECORD_COLUMNS, citizen_records, citizen_text_fields,
+                                             is_data_line)
 from lakeworks.plans.citizen_reports import rejected_lines
 from lakeworks.session import (file_signature, list_children, path_exists, scratch_path,
                                stable_scratch_path)
@@ -249,11 +249,11 @@ def daily_population_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     calendar (one per day), so their list is small and bounded; it is fetched
     and expanded per country rather than joined as a cross product.
     """
-    records = citizen_records(_lines(spark, tables_dir))
-    current = latest_citizens(records).select("id", "country", "first_seen")
+    lines = _lines(spark, tables_dir)
+    current = latest_citizens(citizen_records(lines)).select("id", "country", "first_seen")
     new = current.groupBy("country", F.col("first_seen").alias("load_date")).agg(
         F.count(F.lit(1)).alias("new_citizens"))
-    days = sorted(r[0] for r in records.select("load_date").distinct().collect())
+    days = sorted(r[0] for r in lines.where(is_data_line("value")).select("load_date").distinct().collect())
     if len(days) > 100_000:
         raise ValueError("too many landing days to lay out per country")
     grid = current.select("country").distinct().select(

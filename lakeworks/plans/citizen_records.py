@@ -40,41 +40,34 @@ def classify_lines(lines: DataFrame, header: str = CITIZEN_HEADER) -> DataFrame:
                          is_data.alias("is_data"))
 
 
-def _parsed(lines: DataFrame, header: str, typed: bool) -> DataFrame:
-    """Data lines with their fields as columns, parsed once per line.
+def citizen_text_fields(lines: DataFrame, header: str = CITIZEN_HEADER) -> DataFrame:
+    """Data lines with their nine fields as text (empty fields NULL).
 
-    The record comes out of a one-row generator. A filter on a parsed column
-    (``city IS NOT NULL``, ``updated_at IS NOT NULL``) therefore stays above
-    the parse instead of being pushed below it with the parse copied into
-    it, which would parse every line twice.
+    The filter is one pattern test on the raw line, and fields are split only
+    for the lines that pass, once per line, by Spark's CSV parser. The fields
+    come out of a one-row generator, so a filter on a field (for example
+    ``city IS NOT NULL``) stays above the split instead of being pushed below
+    it with the split copied into it, which would split every line twice.
     """
     data = (lines.where(is_data_line("value", header))
             .select("file_name", "line_no", "load_date", "value",
                     split_valid_record("value", len(CITIZEN_COLUMNS)).alias("fields")))
-    text = {name: empty_to_null(F.get("fields", i)) for i, name in enumerate(CITIZEN_COLUMNS)}
-    if typed:
-        text["id"] = text["id"].cast("bigint")
-        text["birth_date"] = parse_date(text["birth_date"])
-        text["updated_at"] = parse_timestamp_ntz(text["updated_at"])
-    record = F.struct(*[expr.alias(name) for name, expr in text.items()])
+    record = F.struct(*[empty_to_null(F.get("fields", i)).alias(name) for i, name in enumerate(CITIZEN_COLUMNS)])
     return data.select("file_name", "line_no", "load_date", "value", F.inline(F.array(record)))
 
 
-def citizen_text_fields(lines: DataFrame, header: str = CITIZEN_HEADER) -> DataFrame:
-    """Data lines with their nine fields as text (empty fields NULL).
+def citizen_records(lines: DataFrame, header: str = CITIZEN_HEADER) -> DataFrame:
+    """Typed data lines: id bigint, dates parsed strictly, text kept byte for byte.
 
-    The filter is one pattern test on the raw line, and fields are split only
-    for the lines that pass, once per line, by Spark's CSV parser.
+    Date parsing is a projection over the split fields, so reports that do
+    not use a date never parse it.
     """
-    return _parsed(lines, header, typed=False)
-
-
-def citizen_records(lines: DataFrame, header: str = CITIZEN_HEADER) -> DataFrame:
-    """Typed data lines: id bigint, dates parsed strictly, text kept byte for byte."""
-    rec = _parsed(lines, header, typed=True)
-    return rec.select("file_name", F.col("line_no").cast("bigint").alias("line_no"), "load_date", "value",
-                      "id", "name", "birth_date", "gender", "country", "city", "email", "occupation",
-                      "updated_at")
+    text = citizen_text_fields(lines, header)
+    return text.select("file_name", F.col("line_no").cast("bigint").alias("line_no"), "load_date", "value",
+                       F.col("id").cast("bigint").alias("id"), "name",
+                       parse_date(F.col("birth_date")).alias("birth_date"),
+                       "gender", "country", "city", "email", "occupation",
+                       parse_timestamp_ntz(F.col("updated_at")).alias("updated_at"))
 
 
 RECORD_COLUMNS = ("file_name", "line_no", "load_date", "id", "name", "birth_date", "gender",

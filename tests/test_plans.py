@@ -35,8 +35,8 @@ def test_two_column_scan_prunes(spark, small_dir):
 
 def test_data_line_filter_is_one_pattern(spark, small_dir):
     p = plan(citizen_reports.population_by_country(spark, small_dir))
-    assert p.count("regexp_extract_all") == 0
     assert p.count("RLIKE") == 1
+    assert "from_csv" in p
 
 
 def test_no_python_evaluation_in_jvm_reports(spark, small_dir):
