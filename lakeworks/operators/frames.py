@@ -130,3 +130,13 @@ def partition_profile(df: DataFrame, sample: int = 5) -> DataFrame:
              .groupBy("partition_id").agg(F.sort_array(F.collect_list(F.struct("_pos", "row"))).alias("s")))
     return counts.join(first, "partition_id", "left").select(
         "partition_id", "rows", F.transform("s", lambda x: x["row"]).alias("first_rows"))
+
+
+def sql_over_views(query: str, **frames: DataFrame) -> DataFrame:
+    """Register each DataFrame as a session view under its keyword name and run ``query``."""
+    if not frames:
+        raise ValueError("sql_over_views needs at least one DataFrame")
+    spark = next(iter(frames.values())).sparkSession
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)

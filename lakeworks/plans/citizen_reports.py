@@ -83,6 +83,19 @@ def population_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by_column(_records(spark, tables_dir), "country", "population")
 
 
+def population_by_country_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The population report in SQL over a session view of the typed records.
+
+    Same rows as ``population_by_country``; kept because the lake's reports
+    are also consumed as SQL over registered views.
+    """
+    import uuid
+    from lakeworks.operators.frames import sql_over_views
+    view = f"citizens_{uuid.uuid4().hex[:8]}"
+    return sql_over_views(f"SELECT country, COUNT(*) AS population FROM {view} GROUP BY country",
+                          **{view: _records(spark, tables_dir)})
+
+
 def country_population_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All countries by population, largest first, ranked 1..n without ties.
 

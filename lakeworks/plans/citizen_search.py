@@ -10,13 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeworks.operators.search import (term_cell_hits as _term_cell_hits,
                                         term_hits_all_columns as _term_hits_all_columns,
                                         term_occurrences as _term_occurrences,
                                         term_stats_by_group, text_features)
-from lakeworks.plans.citizen_records import citizen_records, citizen_text_fields, CITIZEN_COLUMNS
+from lakeworks.plans.citizen_records import CITIZEN_COLUMNS, citizen_records, citizen_text_fields
+from lakeworks.plans.citizen_reports import DATA_LINES_SQL
 from lakeworks.sources.tables import read_table
 
 
@@ -65,18 +65,13 @@ def _hit_sql(col: str, term: str) -> str:
 
 
 # DuckDB SQL stating what the default term reports return, over citizen_lines.
-def _data_lines_sql() -> str:
-    from lakeworks.plans.citizen_reports import DATA_LINES_SQL
-    return DATA_LINES_SQL
-
-
 TERM_OCCURRENCES_SQL = (
-    f"WITH d AS ({_data_lines_sql()}) SELECT 'french' AS term, COUNT(*) AS total_rows, "
+    f"WITH d AS ({DATA_LINES_SQL}) SELECT 'french' AS term, COUNT(*) AS total_rows, "
     f"CAST(COALESCE(SUM({_count_sql('name', 'french')} + {_count_sql('country', 'french')}), 0) AS BIGINT) "
     "AS occurrences FROM d")
 
 TERM_STATS_BY_LOAD_DATE_SQL = (
-    f"WITH d AS ({_data_lines_sql()}) SELECT load_date, COUNT(*) AS rows, "
+    f"WITH d AS ({DATA_LINES_SQL}) SELECT load_date, COUNT(*) AS rows, "
     f"CAST(SUM({_count_sql('name', 'french')} + {_count_sql('country', 'french')}) AS BIGINT) AS occurrences, "
     f"CAST(SUM({_hit_sql('name', 'french')} + {_hit_sql('country', 'french')}) AS BIGINT) AS cell_hits "
     "FROM d GROUP BY load_date")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.text import strip_ws
 from lakeworks.operators.aggregates import collect_by_key
+from lakeworks.operators.frames import sql_over_views
 from lakeworks.operators.versions import latest_by_key
 from lakeworks.plans.citizen_lake import latest_citizens
 from lakeworks.plans.citizen_records import citizen_records
@@ -139,8 +140,8 @@ def late_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per verbatim status, answered in SQL over a session view."""
     view = f"order_extract_{uuid.uuid4().hex[:8]}"
-    _extract(spark, tables_dir).createOrReplaceTempView(view)
-    return spark.sql(f"SELECT order_status, COUNT(*) AS n FROM {view} GROUP BY order_status")
+    return sql_over_views(f"SELECT order_status, COUNT(*) AS n FROM {view} GROUP BY order_status",
+                          **{view: _extract(spark, tables_dir)})
 
 
 def orders_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:

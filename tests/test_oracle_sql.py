@@ -1,6 +1,5 @@
 """Each query with a SQL statement of its result is compared with DuckDB over the same tables."""
 
-import datetime as dt
 import math
 
 import duckdb
@@ -19,6 +18,8 @@ CASES = {
     "citizen_header_strip": (citizen_reports.citizen_header_strip, citizen_reports.CITIZEN_HEADER_STRIP_SQL),
     "citizen_field_extract": (citizen_reports.citizen_field_extract, citizen_reports.CITIZEN_FIELD_EXTRACT_SQL),
     "population_by_country": (citizen_reports.population_by_country, citizen_reports.POPULATION_BY_COUNTRY_SQL),
+    "population_by_country_sql": (citizen_reports.population_by_country_sql,
+                                  citizen_reports.POPULATION_BY_COUNTRY_SQL),
     "country_population_ranking": (citizen_reports.country_population_ranking,
                                    citizen_reports.COUNTRY_POPULATION_RANKING_SQL),
     "daily_line_counts": (citizen_reports.daily_line_counts, citizen_reports.DAILY_LINE_COUNTS_SQL),
