@@ -17,9 +17,15 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "lakeworks", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """Get or create a session with adaptive execution on and the UI off."""
+    """Get or create a session with adaptive execution on and the UI off.
+
+    Streaming state (a row per order, per word) lives in RocksDB on executor
+    disk rather than in executor memory.
+    """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true"))

@@ -14,7 +14,7 @@ import os
 import shutil
 import sys
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -33,7 +33,7 @@ def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def _fetch_batches(landing: str, timeout_s: float) -> callable:
+def _fetch_batches(landing: str, timeout_s: float) -> Callable:
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         folder = _local(landing)
         os.makedirs(folder, exist_ok=True)
