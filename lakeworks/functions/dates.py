@@ -22,5 +22,9 @@ def parse_timestamp_ntz(c: Column) -> Column:
 
 
 def format_second(c: Column) -> Column:
-    """A timestamp as ``yyyy-MM-dd HH:mm:ss``, fraction dropped."""
-    return F.date_format(c, _TIMESTAMP_FORMAT)
+    """A zone-less timestamp as ``yyyy-MM-dd HH:mm:ss``, fraction dropped.
+
+    Cutting its text form keeps the wall-clock time whatever the session's
+    time zone (formatting would convert through the zone).
+    """
+    return F.substring(c.cast("timestamp_ntz").cast("string"), 1, 19)
