@@ -92,3 +92,10 @@ def top_k_per_group(df: DataFrame, group: str | Sequence[str], order: Sequence[C
     w = Window.partitionBy(*groups).orderBy(*order)
     return (df.withColumn(alias, F.row_number().over(w).cast("int"))
             .where(F.col(alias) <= k))
+
+
+def top_k_groups(df: DataFrame, key: str | Column, predicate: Column, k: int, alias: str = "n") -> DataFrame:
+    """The k keys with most rows meeting a predicate, ranked; ties by key, NULL last."""
+    counts = count_by_key_where(df, key, predicate, alias)
+    key_name = counts.columns[0]
+    return top_k(counts, [F.col(alias).desc(), F.col(key_name).asc_nulls_last()], k)

@@ -140,3 +140,10 @@ def sql_over_views(query: str, **frames: DataFrame) -> DataFrame:
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
     return spark.sql(query)
+
+
+def describe_schema(df: DataFrame) -> DataFrame:
+    """A DataFrame's columns as rows of (position from 1, name, type, nullable)."""
+    rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(
+        rows, "position int, name string, type string, nullable boolean")

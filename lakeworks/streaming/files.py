@@ -1,0 +1,45 @@
+"""Landing daily files in the lake as a stream, and loading extracts by partition."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakeworks.sinks.files import CSV_READ_OPTIONS, write_parquet_partitioned
+
+
+def ingest_daily_files(spark: SparkSession, source: str, target: str, schema: str, checkpoint: str,
+                       partition_by: Sequence[str] = (), file_format: str = "csv") -> None:
+    """Land every new file under ``source`` in the Parquet table ``target``, then stop.
+
+    Each day's files should land in their own folder (files are tracked by
+    path). The file sink records committed batches next to the data, so a
+    rerun, or a restart after a stop, adds nothing already landed.
+    """
+    reader = spark.readStream.schema(schema)
+    if file_format == "csv":
+        reader = reader.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", "true")
+    rows = reader.format(file_format).load(source)
+    writer = (rows.writeStream.format("parquet").option("path", target)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.start().awaitTermination()
+
+
+def jdbc_to_lake(source: DataFrame, target: str, load_date, transform: Callable[[DataFrame], DataFrame] | None = None,
+                 date_column: str = "load_date") -> None:
+    """Land one day's extract (for example a JDBC read) as that day's partition of ``target``.
+
+    The day's partition is replaced and no other day is touched, so loading a
+    day twice leaves one copy of it.
+    """
+    day = (transform or (lambda d: d))(source).withColumn(date_column, F.lit(load_date).cast("date"))
+    write_parquet_partitioned(day, target, [date_column], mode="overwrite", dynamic=True)
+
+
+def sync_table(source: DataFrame, target: str) -> None:
+    """Copy a table by full overwrite; a retry after a failure rewrites the same content."""
+    source.write.mode("overwrite").parquet(target)

@@ -1,0 +1,38 @@
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from lakeworks.operators.aggregates import top_k_groups
+from lakeworks.operators.frames import describe_schema
+from lakeworks.sinks.files import write_csv
+from lakeworks.streaming.files import ingest_daily_files, jdbc_to_lake, sync_table
+
+
+def test_describe_and_top_k_groups(spark):
+    df = spark.createDataFrame([("a", "F"), ("a", "F"), ("b", "F"), (None, "F"), ("c", "M")], "k string, g string")
+    assert [tuple(r) for r in describe_schema(df).collect()] == [(1, "k", "string", True), (2, "g", "string", True)]
+    got = [(r["rank"], r.k, r.n) for r in top_k_groups(df, "k", F.col("g") == "F", 2).collect()]
+    assert got == [(1, "a", 2), (2, "b", 1)]
+
+
+def test_ingest_daily_files_once(spark, scratch):
+    schema = "id bigint, name string"
+    for day, rows in (("2026-06-01", [(1, "a"), (2, "b")]), ("2026-06-02", [(3, "c")])):
+        write_csv(spark.createDataFrame(rows, schema), f"{scratch}/landing/day={day}")
+    target, ck = f"{scratch}/lake", f"{scratch}/ck"
+    ingest_daily_files(spark, f"{scratch}/landing", target, schema, ck)
+    ingest_daily_files(spark, f"{scratch}/landing", target, schema, ck)
+    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_jdbc_to_lake_replaces_the_day(spark, scratch):
+    day1, day2 = dt.date(2026, 6, 1), dt.date(2026, 6, 2)
+    extract = spark.createDataFrame([(1, "x"), (2, "y")], "id bigint, v string")
+    jdbc_to_lake(extract, f"{scratch}/lake", day1)
+    jdbc_to_lake(extract.limit(1), f"{scratch}/lake", day2)
+    jdbc_to_lake(extract, f"{scratch}/lake", day1, transform=lambda d: d.withColumn("v", F.upper("v")))
+    rows = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/lake").collect())
+    assert rows == [(1, "X", day1), (1, "x", day2), (2, "Y", day1)]
+    sync_table(extract, f"{scratch}/copy")
+    sync_table(extract, f"{scratch}/copy")
+    assert spark.read.parquet(f"{scratch}/copy").count() == 2
