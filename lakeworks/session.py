@@ -45,6 +45,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     error, since a machine-local folder would not be shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        # Named after the context started: let DataFrame.checkpoint use it too.
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
