@@ -110,7 +110,8 @@ def population_by_country_normalized(spark: SparkSession, tables_dir: str) -> Da
     """Population per cleaned country (white space stripped, lower-cased).
 
     ``display`` is the most frequent original spelling (ties: smallest in
-    code-point order) and ``variants`` the number of distinct spellings.
+    code-point order) and ``variants`` the number of distinct spellings;
+    an empty (NULL) field is neither.
     Counting per (key, spelling) first keeps the second step small.
     """
     recs = _records(spark, tables_dir)
@@ -119,7 +120,8 @@ def population_by_country_normalized(spark: SparkSession, tables_dir: str) -> Da
         F.count(F.lit(1)).alias("n"))
     return spellings.groupBy("country_key").agg(
         F.sum("n").cast("bigint").alias("population"),
-        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("country").alias("c")))["c"].alias("display"),
+        F.min(F.when(F.col("country").isNotNull(),
+                     F.struct((-F.col("n")).alias("neg_n"), F.col("country").alias("c"))))["c"].alias("display"),
         F.count("country").alias("variants"),
     ).select("country_key", "display", "population", "variants")
 

@@ -238,7 +238,8 @@ def test_normalized_population(spark, odd_dir, odd_data):
     got = {r.country_key: (r.display, r.population, r.variants)
            for r in citizen_reports.population_by_country_normalized(spark, odd_dir).collect()}
     for key, spell in groups.items():
-        disp = sorted(spell.items(), key=lambda kv: (-kv[1], kv[0] is not None, kv[0] or ""))[0][0]
+        named = sorted(((k, v) for k, v in spell.items() if k is not None), key=lambda kv: (-kv[1], kv[0]))
+        disp = named[0][0] if named else None
         assert got[key] == (disp, sum(spell.values()), len([s for s in spell if s is not None])), key
     assert set(got) == set(groups)
 
