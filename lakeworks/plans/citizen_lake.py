@@ -44,13 +44,14 @@ def citizens_parquet(spark: SparkSession, tables_dir: str, target: str | None =
                      refresh: bool = False) -> str:
     """Convert the citizens data lines to Parquet partitioned by country, once.
 
-    The default target is keyed by the source table's size and time, so a
-    complete copy of the same source is reused. Returns the target path.
+    The default target is keyed by the source table's size and time and by
+    the written schema, so a complete copy of the same source in the same
+    layout is reused. Returns the target path.
     """
     source = table_path(tables_dir, "citizen_lines")
-    target = target or stable_scratch_path(spark, "citizens-by-country", source,
-                                           file_signature(spark, source))
     records = citizen_records(_lines(spark, tables_dir)).drop("value")
+    target = target or stable_scratch_path(spark, "citizens-by-country", source,
+                                           file_signature(spark, source), records.schema.simpleString())
     csv_to_parquet_once(spark, records, target, partition_by=["country"], refresh=refresh)
     return target
 

@@ -4,8 +4,8 @@ The daily citizens CSV lands one row per physical line (``citizen_lines``:
 file_name, line_no, load_date, value). A *data line* is a line that is not
 the header text, parses as one CSV record of exactly nine fields, and whose
 first field is a 12-digit citizen number. Everything else is either a header
-copy or a rejected line. Parsing runs as JVM expressions in the scan's
-projection, so it never leaves whole-stage code generation or adds a shuffle.
+copy or a rejected line. Parsing is built-in JVM expressions evaluated in the
+tasks that read the lines: no Python, and no shuffle of its own.
 """
 
 from __future__ import annotations
