@@ -51,3 +51,47 @@ def explode_split(df: DataFrame, col: str, sep: str, keys: Sequence[str]) -> Dat
     """One row per piece of ``col`` split at each literal ``sep``; empty pieces kept."""
     return (df.select(*keys, F.posexplode(split_literal(col, sep)).alias("pos", "piece"))
             .select(*keys, (F.col("pos") + 1).cast("int").alias("piece_no"), "piece"))
+
+
+def file_line_offsets(spark, path: str) -> DataFrame:
+    """Byte-offset index of every line of the text files under ``path``, read in parallel splits.
+
+    Large files are read as many splits (a line belongs to the split where
+    it starts), so no file is indexed in one task. Lines are numbered within
+    each split in reading order; each split's line and byte totals, summed
+    over the earlier splits of its file (one small row per split), place
+    them in the file. Lines end at LF; a CR before it stays in the counted
+    bytes and is dropped from ``line``. The reader drops a leading UTF-8
+    byte-order mark; a file whose size exceeds the counted bytes by 2 or 3
+    had one, so its later lines move 3 bytes and line 1 gets the mark back.
+    Returns (file_path, line_no, byte_offset, line).
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("pos"))
+    sized = lines.withColumn("bytes", F.octet_length("value") + 1)
+    in_split = Window.partitionBy("file_path", "split_start").orderBy("pos")
+    local = sized.select(
+        "file_path", "split_start", "value",
+        F.row_number().over(in_split).alias("n_in_split"),
+        F.coalesce(F.sum("bytes").over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("offset_in_split"))
+    splits = sized.groupBy("file_path", "file_size", "split_start").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("bytes").alias("bytes"))
+    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("file_path")
+    placed = splits.select(
+        "file_path", "split_start",
+        F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"),
+        F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("bytes_before"),
+        ((F.col("file_size") - F.sum("bytes").over(whole)) >= 2).alias("had_bom"))
+    joined = local.join(placed, ["file_path", "split_start"])
+    line_no = (F.col("lines_before") + F.col("n_in_split")).cast("bigint")
+    shift = F.when(F.col("had_bom") & (line_no > 1), F.lit(3)).otherwise(F.lit(0))
+    text = F.regexp_replace("value", "\r\\z", "")
+    return joined.select(
+        "file_path", line_no.alias("line_no"),
+        (F.col("bytes_before") + F.col("offset_in_split") + shift).cast("bigint").alias("byte_offset"),
+        F.when(F.col("had_bom") & (line_no == 1), F.concat(F.lit("﻿"), text)).otherwise(text).alias("line"))
