@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.functions.text import contains_term, literal_count, strip_ws
+from lakeworks.functions.text import contains_term, has_nonempty_match, literal_count, strip_ws
 
 
 def _text(c: str):
@@ -90,5 +90,4 @@ def text_features(df: DataFrame, col: str, term: str, pattern: str) -> DataFrame
 
 def filter_regex(df: DataFrame, col: str, pattern: str) -> DataFrame:
     """Rows whose lower-cased column has a non-empty match of ``pattern``."""
-    from lakeworks.functions.text import has_nonempty_match
     return df.where(has_nonempty_match(F.lower(_text(col)), pattern))

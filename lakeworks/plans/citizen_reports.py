@@ -9,6 +9,8 @@ they see quoted commas as field breaks and keep junk lines.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from lakeworks.functions.csvline import raw_field
 from lakeworks.functions.text import has_nonempty_match, strip_ws
 from lakeworks.operators.aggregates import (count_by_column, count_by_key_where,
                                             count_by_matching_column, rank_rows, top_k)
+from lakeworks.operators.frames import sql_over_views
 from lakeworks.plans.citizen_records import (CITIZEN_HEADER, citizen_records, classify_lines,
                                              raw_lines)
 from lakeworks.sources.tables import read_table
@@ -89,8 +92,6 @@ def population_by_country_sql(spark: SparkSession, tables_dir: str) -> DataFrame
     Same rows as ``population_by_country``; kept because the lake's reports
     are also consumed as SQL over registered views.
     """
-    import uuid
-    from lakeworks.operators.frames import sql_over_views
     view = f"citizens_{uuid.uuid4().hex[:8]}"
     return sql_over_views(f"SELECT country, COUNT(*) AS population FROM {view} GROUP BY country",
                           **{view: _records(spark, tables_dir)})
