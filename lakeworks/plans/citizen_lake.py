@@ -234,11 +234,29 @@ def merge_history(history: DataFrame | None, lines: DataFrame) -> DataFrame:
     return close_versions(new)
 
 
+def upsert_history_lines(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
+    """Merge citizens lines (typically one day's) into the history table under ``root``.
+
+    Reads the latest complete version, closes the intervals the new lines
+    replace, and writes the result as the next version folder.
+    """
+    old = read_snapshot_state(spark, root)
+    latest = _latest_version_dir(spark, root)
+    number = 1 if latest is None else int(latest.rsplit("=", 1)[1]) + 1
+    target = f"{root}/v={number:08d}"
+    merge_history(old, lines).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def citizen_scd2_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Version history of every citizen with validity intervals, merged into a table."""
-    target = target or scratch_path(spark, "citizens-history")
-    merge_history(None, _lines(spark, tables_dir)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select("id", "valid_from", "valid_to", "is_current", *HISTORY_FIELDS)
+    """Version history of every citizen with validity intervals, merged into a history table.
+
+    Runs the daily merge with every landed line as the increment, into a
+    fresh history folder.
+    """
+    root = target or scratch_path(spark, "citizens-history")
+    history = upsert_history_lines(spark, root, _lines(spark, tables_dir))
+    return history.select("id", "valid_from", "valid_to", "is_current", *HISTORY_FIELDS)
 
 
 # --------------------------------------------------- reports on current state

@@ -348,3 +348,16 @@ def test_schema_describe(spark, small_dir):
                                    "country", "city", "email", "occupation", "updated_at"]
     assert got[3] == (4, "id", "bigint", False)
     assert got[11] == (12, "updated_at", "timestamp_ntz", True)
+
+
+def test_history_upserted_day_by_day_equals_whole(spark, small_dir, scratch):
+    lines = spark.read.parquet(f"{small_dir}/citizen_lines.parquet")
+    whole = citizen_lake.citizen_scd2_history(spark, small_dir, target=f"{scratch}/whole")
+    days = sorted(r[0] for r in lines.select("load_date").distinct().collect())
+    root = f"{scratch}/daily"
+    for day in days[::-1]:
+        hist = citizen_lake.upsert_history_lines(spark, root, lines.where(F.col("load_date") == day))
+    cols = ["id", "valid_from", "valid_to", "is_current", *citizen_lake.HISTORY_FIELDS]
+    assert rows(hist.select(*cols)) == rows(whole)
+    again = citizen_lake.upsert_history_lines(spark, root, lines.where(F.col("load_date") == days[0]))
+    assert rows(again.select(*cols)) == rows(whole)
