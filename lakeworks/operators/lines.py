@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeworks.functions.arrays import exclusive_prefix_sums
 from lakeworks.functions.text import drop_line_ending, raw_lines, split_literal, strip_ws
 
 
@@ -26,14 +27,17 @@ def explode_lines(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataFram
 def line_offsets(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataFrame:
     """Lines with ``byte_offset``, the running byte total of the earlier lines.
 
-    The running sum is a window over each text's lines in line order; a text
-    is one row before the split, so its lines were in one task already.
+    Each text's line byte lengths are measured in the JVM and their running
+    totals taken by a vectorized helper, in the task that read the text; the
+    text itself is never shuffled, however large a file is.
     """
-    lines = explode_lines(df, text_col, keys)
-    w = (Window.partitionBy(*keys).orderBy("line_no")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    offset = F.coalesce(F.sum(F.octet_length("raw")).over(w), F.lit(0)).cast("bigint")
-    return lines.select(*keys, "line_no", offset.alias("byte_offset"), "line")
+    raws = raw_lines(text_col)
+    sized = df.select(*keys, raws.alias("_raw"))
+    offsets = exclusive_prefix_sums(F.transform("_raw", lambda x: F.octet_length(x).cast("bigint")))
+    zipped = sized.select(*keys, F.posexplode(F.arrays_zip(F.col("_raw").alias("raw"),
+                                                            offsets.alias("offset"))).alias("pos", "z"))
+    return zipped.select(*keys, (F.col("pos") + 1).cast("bigint").alias("line_no"),
+                         F.col("z.offset").alias("byte_offset"), drop_line_ending(F.col("z.raw")).alias("line"))
 
 
 def lookup_lines(index: DataFrame, line_numbers: Sequence[int], keys: Sequence[str]) -> DataFrame:
