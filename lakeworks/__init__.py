@@ -5,7 +5,8 @@ process samples, free text and word-processor files), validates and types
 them, keeps current and historical states, and answers the lake's reports:
 grouped counts, top-k rankings, term searches, word frequencies and line
 indexes. Every job is a DataFrame plan that Spark's optimizer distributes;
-Python runs on executors only where a file format needs it.
+Python runs on executors only where Spark has no built-in (word-processor
+decoding, URL downloads, running sums over arrays).
 
 Layout:
     functions  Column expressions (CSV fields, white space, term counts).
