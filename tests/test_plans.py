@@ -55,3 +55,10 @@ def test_word_lookup_shuffles_no_tokens(spark, small_dir):
 def test_join_side_is_pre_aggregated(spark, small_dir):
     p = plan(orders.orders_by_citizen_country(spark, small_dir))
     assert p.count("HashAggregate") + p.count("SortAggregate") + p.count("ObjectHashAggregate") >= 4
+
+
+def test_line_index_does_not_shuffle_text(spark, small_dir):
+    from lakeworks.operators.lines import line_offsets
+    files = spark.read.parquet(f"{small_dir}/text_files.parquet")
+    p = plan(line_offsets(files, "content", ["file_id"]))
+    assert "Exchange" not in p
