@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "lakeworks", master: str | None = None,
@@ -63,6 +63,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/lakeworks/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame to a new scratch table and return the table as read back.
+
+    Cuts the lineage in the shared folder, so a lost executor costs only the
+    reads in progress. The table read back carries its size, by which Spark
+    decides whether to broadcast it, and no partitioning, so a join on it can
+    still split skewed keys. An empty frame keeps its columns.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
