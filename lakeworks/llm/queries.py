@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.llm.byte_passages import remove_repeated_bytes
 from lakeworks.llm.decontamination import contaminated_words
+from lakeworks.llm.language_model import score_texts
 from lakeworks.llm.mixing import mix_sources
 from lakeworks.llm.quality_classifier import classify_quality
 from lakeworks.llm.quality_rules import judge_documents
 from lakeworks.llm.simhash import near_duplicates
 from lakeworks.llm.token_counts import count_tokens
 from lakeworks.llm.token_files import read_token_files, write_token_files
+from lakeworks.llm.word_passages import remove_repeated_passages
 from lakeworks.session import scratch_path
 from lakeworks.sources.tables import read_table
 
@@ -60,3 +63,20 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), path)
     return read_token_files(spark, path)
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: bytes in strings of 400 bytes that occur elsewhere, and a digest of the rest."""
+    found = remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its log10 probability by word frequencies and by the class model."""
+    return score_texts(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: words in passages of 50 words that an earlier document has, and a digest of the rest."""
+    found = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
