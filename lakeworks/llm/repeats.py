@@ -137,8 +137,8 @@ def _equal_before(numbers: np.ndarray, starts: np.ndarray, window: int) -> tuple
 
 
 def repeated_spans(documents: DataFrame, kind: type, window: int, mer: int, after_first_document: bool,
-                   large_bucket: int = 5000, flush_bytes: int = 1 << 21) -> DataFrame:
-    """(doc_id, text_hash, start, stop): symbols covered by windows that repeat.
+                   large_bucket: int = 1000, flush_bytes: int = 1 << 21) -> DataFrame:
+    """(doc_id, text_hash, spans): symbols covered by windows that repeat, as arrays of start and stop.
 
     With ``after_first_document`` a window counts as repeated only in documents with a greater id than the smallest that has it
     (a NULL id neither precedes nor follows); otherwise wherever it occurs, if it occurs twice. Spans may overlap. Rows that agree in id
@@ -229,30 +229,40 @@ def repeated_spans(documents: DataFrame, kind: type, window: int, mer: int, afte
 
     def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each window of a piece by itself, as a hash."""
-        for batch in pack(batches):
+        for batch in batches:
             hashes = [run_hashes(kind.hashes(kind.split(t.as_py())), window).view(np.int64) for t in batch.column("packed")]
-            n = batch.column("windows").to_numpy()
-            owner = pa.array(np.repeat(np.arange(len(n)), n))
-            at = np.concatenate([np.arange(a, a + b) for a, b in zip(batch.column("start").to_numpy(), n)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(owner), batch.column("text_hash").take(owner),
-                                              pa.array(np.concatenate(hashes)), pa.array(at)], names=["doc_id", "text_hash", "hash", "start"])
+            if hashes:
+                sizes = [len(h) for h in hashes]
+                owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).take(owner) for c in ("piece", "n", "low", "high")), pa.array(np.concatenate([np.arange(n) for n in sizes])),
+                     pa.array(np.concatenate(hashes))], names=["piece", "n", "low", "high", "at", "hash"])
 
     small = join_documents(texts, wanted.where("not large"), "inner").select("doc_id", "text_hash", "text", "runs")
     packed = small.mapInArrow(pack, f"{key}, minimiser long, start long, windows long, packed binary")
     found = packed.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(in_buckets, f"{key}, start long, stop long")
 
+    found = found.select("doc_id", "text_hash", F.array(F.struct("start", "stop")).alias("spans"))
+
+    # Copies of a text have equal pieces: each different piece is looked at once, whatever the number of its copies.
     large = join_documents(texts, wanted.where("large"), "inner").select("doc_id", "text_hash", "text", "runs")
-    windows = stored(large.mapInArrow(alone, f"{key}, hash long, start long"), "large-buckets")
-    first = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    first = stored(first.where("low < high" if after_first_document else "n > 1"), "large-bucket-windows")
-    again = windows.join(first, "hash")
-    again = again.where("doc_id > low") if after_first_document else again
-    return found.unionByName(again.select("doc_id", "text_hash", "start", (F.col("start") + window).alias("stop")))
+    large = stored(large.mapInArrow(pack, f"{key}, minimiser long, start long, windows long, packed binary")
+                   .withColumn("piece", F.md5("packed")), "large-buckets")
+    different = large.groupBy("piece").agg(F.first("packed").alias("packed"), F.count(F.lit(1)).alias("n"),
+                                           F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    windows = stored(different.mapInArrow(alone, f"piece string, n long, low {doc_type}, high {doc_type}, at long, hash long"), "large-bucket-windows")
+    first = windows.groupBy("hash").agg(F.sum("n").alias("n"), F.min("low").alias("first"), F.max("high").alias("last"))
+    first = stored(first.where("first < last" if after_first_document else "n > 1").select("hash", "first"), "repeated-windows")
+    repeats = stored(windows.join(first, "hash").groupBy("piece").agg(F.collect_list(F.struct("at", "first")).alias("repeats")), "repeated-pieces")
+    again = large.select("doc_id", "text_hash", "start", "piece").join(repeats, "piece")
+    hit = F.filter("repeats", lambda x: x["first"] < F.col("doc_id")) if after_first_document else F.col("repeats")
+    return found.unionByName(again.select("doc_id", "text_hash", F.transform(
+        hit, lambda x: F.struct((F.col("start") + x["at"]).alias("start"), (F.col("start") + x["at"] + window).alias("stop"))).alias("spans")))
 
 
 def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """doc_id, text and ``spans`` (an array of start and stop, or NULL) of every document."""
-    spans = stored(spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeated-spans")
+    spans = stored(spans.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("spans")).alias("spans")), "repeated-spans")
     texts = documents.select(*document_key(documents), F.coalesce("text", F.lit("")).alias("text"))
     return join_documents(texts, spans).select("doc_id", "text", "spans")
 
