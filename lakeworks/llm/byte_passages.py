@@ -18,7 +18,7 @@ def remove_repeated_bytes(documents: DataFrame, window_bytes: int = 400, mer_byt
     another; so no copy stays. ``n_spans`` counts the gaps. NULL is an empty text. Rows that
     repeat a whole document are copies of each other like any other.
     """
-    spans = repeated_spans(documents, Bytes, window_bytes, mer_bytes, after_first_document=False)
+    spans = repeated_spans(documents, Bytes, window_bytes, mer_bytes, after_first_document=False, large_bucket=5000)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
