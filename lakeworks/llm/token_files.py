@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -72,12 +73,11 @@ class TextEncoder:
     space or beside a special token; such texts are encoded whole.
     """
 
-    def __init__(self, definition: str, cached_words: int = 400_000):
+    def __init__(self, definition: str, cached_words: int = 600_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.cached_words = cached_words
         self.words: dict[str, bytes] = {}
-        self.unsafe: set[str] = set()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -85,15 +85,23 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         split = [text.split(" ") for text in texts]
-        if len(self.words) > self.cached_words:
-            self.words, self.unsafe = {}, set()
         new = list({word for words in split for word in words[1:]} - self.words.keys())
         self.words.update(zip(new, self._encode([" " + word for word in new])))
-        self.unsafe.update(w for w in new if not w or w[0].isspace() or any(s in w for s in self.special))
+        unsafe = {w for words in split for w in words[1:] if not w or w[0].isspace()}
         firsts = self._encode([words[0] for words in split])
-        return [self._encode([text])[0] if not self.unsafe.isdisjoint(words[1:]) or any(s in words[0] for s in self.special)
-                else first + b"".join(map(self.words.__getitem__, words[1:]))
-                for text, words, first in zip(texts, split, firsts)]
+        encoded = [self._encode([text])[0] if any(s in text for s in self.special) or unsafe and not unsafe.isdisjoint(words[1:])
+                   else first + b"".join(map(self.words.__getitem__, words[1:]))
+                   for text, words, first in zip(texts, split, firsts)]
+        if len(self.words) > self.cached_words:  # frequent words come early and stay
+            for word in new:
+                del self.words[word]
+        return encoded
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks of a worker process, with the words it knows."""
+    return TextEncoder(definition)
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str | None = None, end_id: int = 0,
@@ -112,7 +120,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str | Non
              "n_tokens array<long>, n_ids long, block_starts array<int>, blocks binary"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, segment = TextEncoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, part, segment = _encoder(definition.value), TaskContext.get().partitionId(), 0
         doc_ids, encoded, size = [], [], 0
 
         def packed():
