@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 BLOCK_IDS = 1024
+#: U+0120, which stands for a space in byte-level vocabularies.
+SPACE_LETTER = "Ġ"
 #: Share of a block's ids that its bit width holds; the rest are exceptions.
 PACKED_SHARE = 0.98
 #: Of each block: smallest id, number of exceptions and bits per id.
@@ -40,8 +43,8 @@ def pack_ids(ids: np.ndarray) -> tuple[bytes, list[int]]:
     packed: list[bytes] = [b""] * len(blocks)
     for width in np.unique(widths):
         own = np.flatnonzero(widths == width)
-        bits = np.unpackbits(offsets[own].astype("<u4").view(np.uint8).reshape(len(own), BLOCK_IDS, 4), axis=2, bitorder="little")
-        body = np.packbits(bits[:, :, :width].reshape(len(own), -1), axis=1, bitorder="little")
+        bits = np.unpackbits(offsets[own].astype("<u4").view(np.uint8).ravel(), bitorder="little").reshape(-1, 32)
+        body = np.packbits(bits[:, :width].ravel(), bitorder="little").reshape(len(own), -1)  # 1024 ids fill whole bytes
         upper = offsets[own] >> np.uint32(width) if width < 32 else np.zeros_like(offsets[own])
         for block, row, high in zip(own, body, upper):
             at = np.flatnonzero(high)
@@ -59,7 +62,7 @@ def unpack_block(data: bytes, start: int) -> np.ndarray:
     size = BLOCK_IDS * width // 8
     bits = np.zeros((BLOCK_IDS, 32), np.uint8)
     bits[:, :width] = np.unpackbits(np.frombuffer(data, np.uint8, size, start), bitorder="little").reshape(BLOCK_IDS, width)
-    ids = np.packbits(bits, axis=1, bitorder="little").view("<u4")[:, 0].astype(np.uint32)
+    ids = np.packbits(bits.ravel(), bitorder="little").view("<u4").astype(np.uint32)
     exceptions = np.frombuffer(data, EXCEPTION, n_exceptions, start + size)
     ids[exceptions["at"]] |= exceptions["upper"] << np.uint32(width)
     return ids + np.uint32(base)
@@ -73,25 +76,36 @@ class TextEncoder:
     space or beside a special token; such texts are encoded whole.
     """
 
-    def __init__(self, definition: str, cached_words: int = 600_000):
+    def __init__(self, definition: str, cached_words: int = 800_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.cached_words = cached_words
         self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_with_space = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.starts_with_space[[i for token, i in vocabulary.items() if token.startswith(SPACE_LETTER)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode words 500 at a time, as one text; each begins at a token with a space."""
+        texts = ["".join(" " + word for word in words[i:i + 500]) for i in range(0, len(words), 500)]
+        ids = np.frombuffer(b"".join(self._encode(texts)), "<u4")
+        edges = [*(4 * np.flatnonzero(self.starts_with_space[ids])).tolist(), 4 * len(ids)]
+        data = ids.tobytes()
+        self.words.update(zip(words, (data[a:b] for a, b in zip(edges, edges[1:])), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         split = [text.split(" ") for text in texts]
-        new = list({word for words in split for word in words[1:]} - self.words.keys())
-        self.words.update(zip(new, self._encode([" " + word for word in new])))
-        unsafe = {w for words in split for w in words[1:] if not w or w[0].isspace()}
+        different = set(chain.from_iterable(split))
+        unsafe = {w for w in different if not w or w[0].isspace() or any(s in w for s in self.special)}
+        new = list(different - self.words.keys() - unsafe)
+        self._learn(new)
         firsts = self._encode([words[0] for words in split])
-        encoded = [self._encode([text])[0] if any(s in text for s in self.special) or unsafe and not unsafe.isdisjoint(words[1:])
-                   else first + b"".join(map(self.words.__getitem__, words[1:]))
-                   for text, words, first in zip(texts, split, firsts)]
+        encoded = [first + b"".join(map(self.words.__getitem__, words[1:])) if not unsafe or unsafe.isdisjoint(words)
+                   else self._encode([text])[0] for text, words, first in zip(texts, split, firsts)]
         if len(self.words) > self.cached_words:  # frequent words come early and stay
             for word in new:
                 del self.words[word]
