@@ -47,22 +47,22 @@ def split_record(c) -> Column:
     return F.transform(found, _unquote)
 
 
-def split_valid_record(c, n_fields: int) -> Column:
-    """The unquoted fields of a line known to hold exactly ``n_fields`` CSV fields.
+def valid_record(c, names) -> Column:
+    """The unquoted fields of a line known to hold exactly these CSV fields, as a struct.
 
     Uses Spark's CSV parser, which is cheaper than pattern extraction; it is
     only applied after a record pattern has accepted the line, so quoting is
-    well-formed and the field count is right. Empty fields come back NULL.
+    well-formed and the field count is right. The parser is called once and
+    its struct is used whole. Empty fields come back NULL.
     """
     line = _col(c)
-    schema = ", ".join(f"f{i} string" for i in range(n_fields))
-    parsed = F.from_csv(line, schema, {"sep": ",", "quote": '"', "escape": '"',
-                                       "ignoreLeadingWhiteSpace": "false",
-                                       "ignoreTrailingWhiteSpace": "false"})
-    fields = F.array(*[parsed[f"f{i}"] for i in range(n_fields)])
+    parsed = F.from_csv(line, ", ".join(f"`{name}` string" for name in names), {
+        "sep": ",", "quote": '"', "escape": '"',
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
     # The CSV parser would end a record at a CR or LF; such rare lines are split by pattern.
-    has_break = line.contains("\r") | line.contains("\n")
-    return F.when(has_break, F.transform(split_record(line), lambda f: F.nullif(f, F.lit("")))).otherwise(fields)
+    pieces = split_record(line)
+    by_pattern = F.struct(*[F.nullif(F.get(pieces, i), F.lit("")).alias(name) for i, name in enumerate(names)])
+    return F.when(line.contains("\r") | line.contains("\n"), by_pattern).otherwise(parsed)
 
 
 def csv_fields(c) -> Column:

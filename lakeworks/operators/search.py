@@ -78,13 +78,16 @@ def text_features(df: DataFrame, col: str, term: str, pattern: str) -> DataFrame
     value = F.col(col)
     lowered = F.lower(value)
     present = value.isNotNull()
+    # The term as given, in both features: one with a capital is never in lower-cased text.
+    removed = F.char_length(lowered) - F.char_length(F.replace(lowered, F.lit(term), F.lit("")))
+    occurrences = F.floor(removed / max(1, len(term)))
     return df.select(
         "*",
         lowered.alias("lowered"),
         strip_ws(value).alias("stripped"),
         F.char_length(value).cast("int").alias("length"),
         F.when(present, F.contains(lowered, F.lit(term))).alias("has_term"),
-        F.when(present, literal_count(value, term)).cast("int").alias("occurrences"),
+        F.when(present, occurrences).cast("int").alias("occurrences"),
         F.when(present, F.regexp_extract(lowered, pattern, 0)).alias("first_match"))
 
 

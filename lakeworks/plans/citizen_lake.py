@@ -35,7 +35,7 @@ ARRIVAL = ("load_date", "file_name", "line_no")
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "citizen_lines", spread=True)
+    return read_table(spark, tables_dir, "citizen_lines")
 
 
 # ------------------------------------------------------------ Parquet copies
@@ -97,8 +97,9 @@ def citizen_quarantine_report(spark: SparkSession, tables_dir: str,
                               target: str | None = None) -> DataFrame:
     """Rejected lines with their reason, written to a quarantine table by load_date."""
     target = target or scratch_path(spark, "citizens-quarantine")
-    write_parquet_partitioned(rejected_lines(_lines(spark, tables_dir)), target, ["load_date"])
-    return spark.read.parquet(target).select("file_name", "line_no", "value", "reason", "fields")
+    rejected = rejected_lines(_lines(spark, tables_dir))
+    write_parquet_partitioned(rejected, target, ["load_date"])
+    return spark.read.schema(rejected.schema).parquet(target).select("file_name", "line_no", "value", "reason", "fields")
 
 
 def citizen_schema_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,8 +118,9 @@ def citizen_batches_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     The day ranking runs over the distinct load dates only and is joined back
     (adaptive execution broadcasts it, as it has one row per day).
     """
-    text = citizen_text_fields(_lines(spark, tables_dir))
-    days = text.select("load_date").distinct()
+    lines = _lines(spark, tables_dir)
+    text = citizen_text_fields(lines)
+    days = lines.where(is_data_line("value")).select("load_date").distinct()  # without parsing
     days = days.withColumn("batch_no", F.row_number().over(Window.orderBy("load_date")).cast("int"))
     return text.join(days, "load_date").select(
         "batch_no", "file_name", F.col("line_no").cast("bigint").alias("line_no"),
@@ -265,19 +267,15 @@ def daily_population_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (country, load_date): citizens first seen that day and the running total.
 
     Every country is reported on every landing day. The landing days are a
-    calendar (one per day), so their list is small and bounded; it is fetched
-    and expanded per country rather than joined as a cross product.
+    calendar (one per day), so their list is small: a single value, which each
+    country's row expands.
     """
     lines = _lines(spark, tables_dir)
     current = latest_citizens(citizen_records(lines)).select("id", "country", "first_seen")
     new = current.groupBy("country", F.col("first_seen").alias("load_date")).agg(
         F.count(F.lit(1)).alias("new_citizens"))
-    days = sorted(r[0] for r in lines.where(is_data_line("value")).select("load_date").distinct().collect())
-    if len(days) > 100_000:
-        raise ValueError("too many landing days to lay out per country")
-    grid = current.select("country").distinct().select(
-        "country", F.explode(F.array(*[F.lit(d) for d in days]) if days else F.array().cast("array<date>"))
-        .alias("load_date"))
+    days = lines.where(is_data_line("value")).agg(F.sort_array(F.collect_set("load_date")))
+    grid = current.select("country").distinct().select("country", F.explode(days.scalar()).alias("load_date"))
     # country may be NULL (an empty field), so it is matched null-safely.
     on = grid["country"].eqNullSafe(new["country"]) & (grid["load_date"] == new["load_date"])
     filled = (grid.join(new, on, "left").select(grid["country"], grid["load_date"], new["new_citizens"])

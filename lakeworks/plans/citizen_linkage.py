@@ -7,8 +7,8 @@ birth date. Clusters are the connected components of these links.
 
 Links are never enumerated pairwise: each shared key links its ids to the
 key's smallest id (a star), which has the same components with one edge per
-id. A key shared by a very large number of lines is reduced by aggregates,
-never gathered into one task.
+id. That id is found by an aggregate and written, so that adaptive execution can
+split the join for a key that very many ids share.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakeworks.functions.text import WHITESPACE_CLASS, strip_ws
 from lakeworks.operators.components import connected_components
 from lakeworks.plans.citizen_records import citizen_records
-from lakeworks.session import checkpoint_root
+from lakeworks.session import checkpoint_root, stored
 from lakeworks.sources.tables import read_table
 
 
@@ -41,7 +41,8 @@ def link_keys(records: DataFrame) -> DataFrame:
 def star_edges(keys: DataFrame) -> DataFrame:
     """Edges from every id of a key to the key's smallest id."""
     keyed = keys.where(F.col("key").isNotNull())
-    smallest = keyed.groupBy("key").agg(F.min("id").alias("root"))
+    # Written first: joined as a plain table, a key that very many ids share can be split over tasks.
+    smallest = stored(keyed.groupBy("key").agg(F.min("id").alias("root")), "key-roots")
     return (keyed.join(smallest, "key").where(F.col("id") != F.col("root"))
             .select(F.col("id").alias("src"), F.col("root").alias("dst")))
 
@@ -58,10 +59,10 @@ def cluster_ids(records: DataFrame) -> DataFrame:
     ids = pairs.select("id").distinct()
     assigned = ids.join(comps.withColumnRenamed("node", "id"), "id", "left").select(
         "id", F.coalesce("component", "id").alias("cluster_id"))
-    sizes = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
+    sizes = stored(assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size")), "cluster-sizes")
     return assigned.join(sizes, "cluster_id").select("id", "cluster_id", "size")
 
 
 def citizen_record_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of citizen ids linked by email or by name and birth date."""
-    return cluster_ids(citizen_records(read_table(spark, tables_dir, "citizen_lines", spread=True)))
+    return cluster_ids(citizen_records(read_table(spark, tables_dir, "citizen_lines")))

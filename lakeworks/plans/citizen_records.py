@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.functions.csvline import (csv_fields, empty_to_null, raw_field, record_pattern,
-                                        split_valid_record)
+from lakeworks.functions.csvline import (csv_fields, raw_field, record_pattern,
+                                        valid_record)
 from lakeworks.functions.dates import parse_date, parse_timestamp_ntz
 
 # The header line of every citizens file, and the nine column names in order.
@@ -49,11 +49,8 @@ def citizen_text_fields(lines: DataFrame, header: str = CITIZEN_HEADER) -> DataF
     ``city IS NOT NULL``) stays above the split instead of being pushed below
     it with the split copied into it, which would split every line twice.
     """
-    data = (lines.where(is_data_line("value", header))
-            .select("file_name", "line_no", "load_date", "value",
-                    split_valid_record("value", len(CITIZEN_COLUMNS)).alias("fields")))
-    record = F.struct(*[empty_to_null(F.get("fields", i)).alias(name) for i, name in enumerate(CITIZEN_COLUMNS)])
-    return data.select("file_name", "line_no", "load_date", "value", F.inline(F.array(record)))
+    return lines.where(is_data_line("value", header)).select(
+        "file_name", "line_no", "load_date", "value", F.inline(F.array(valid_record("value", CITIZEN_COLUMNS))))
 
 
 def citizen_records(lines: DataFrame, header: str = CITIZEN_HEADER) -> DataFrame:

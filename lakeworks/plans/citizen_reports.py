@@ -25,7 +25,7 @@ from lakeworks.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "citizen_lines", spread=True)
+    return read_table(spark, tables_dir, "citizen_lines")
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,10 +186,11 @@ def sampled_country_shares(spark: SparkSession, tables_dir: str, fraction: float
                            seed: int | None = None) -> DataFrame:
     """Each country's share of a Bernoulli sample of the data lines.
 
-    The sample is taken inside each scan task; only the per-country counts of
+    The sample is taken inside each scan task, before any line is parsed; only the per-country counts of
     the sampled rows are shuffled.
     """
-    sample = _records(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    lines = read_table(spark, tables_dir, "citizen_lines").sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = citizen_records(lines)
     counts = count_by_column(sample, "country", "sampled")
     total = F.sum("sampled").over(Window.partitionBy())
     return counts.select("country", "sampled", (F.col("sampled") / total).alias("share"))

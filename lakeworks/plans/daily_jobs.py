@@ -42,6 +42,14 @@ def population_report(lines: DataFrame, top: int = 10) -> DataFrame:
                          F.when((rank <= top) & (F.col("females") > 0), rank).cast("int").alias("female_rank"))
 
 
+def _publish(rows: DataFrame, table: str, load_date: dt.date | None) -> None:
+    """Replace the days present, or the given day's partition, even by nothing."""
+    if load_date is None:
+        write_parquet_partitioned(rows, table, ["load_date"], dynamic=True)
+    else:
+        rows.drop("load_date").write.mode("overwrite").parquet(f"{table}/load_date={load_date}")
+
+
 def publish_population(spark: SparkSession, lines: DataFrame, warehouse: str,
                        load_date: dt.date | None = None) -> None:
     """Publish the population and top-female tables, replacing the days present.
@@ -53,10 +61,10 @@ def publish_population(spark: SparkSession, lines: DataFrame, warehouse: str,
     report = population_report(lines)
     report.cache()
     try:
-        write_parquet_partitioned(report, f"{warehouse}/{POPULATION_TABLE}", ["load_date"], dynamic=True)
+        _publish(report, f"{warehouse}/{POPULATION_TABLE}", load_date)
         top = report.where(F.col("female_rank").isNotNull()).select(
             "load_date", F.col("female_rank").alias("rank"), "country", "females")
-        write_parquet_partitioned(top, f"{warehouse}/{TOP_FEMALE_TABLE}", ["load_date"], dynamic=True)
+        _publish(top, f"{warehouse}/{TOP_FEMALE_TABLE}", load_date)
     finally:
         report.unpersist()
 
@@ -69,7 +77,7 @@ def read_population(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def run_daily_population(spark: SparkSession, tables_dir: str, load_date: dt.date, warehouse: str) -> DataFrame:
     """Daily entry point: publish one load date's reports and return that day's rows."""
-    publish_population(spark, read_table(spark, tables_dir, "citizen_lines", spread=True), warehouse, load_date)
+    publish_population(spark, read_table(spark, tables_dir, "citizen_lines"), warehouse, load_date)
     return read_population(spark, warehouse).where(F.col("load_date") == F.lit(load_date))
 
 
@@ -79,7 +87,7 @@ def daily_population_report(spark: SparkSession, tables_dir: str, warehouse: str
     Publishes every landed day in one job (each day's partition replaced).
     """
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    publish_population(spark, read_table(spark, tables_dir, "citizen_lines", spread=True), warehouse)
+    publish_population(spark, read_table(spark, tables_dir, "citizen_lines"), warehouse)
     return read_population(spark, warehouse)
 
 
@@ -108,7 +116,7 @@ def nightly_lake_refresh(spark: SparkSession, tables_dir: str, root: str | None
         rows = action().count()
         steps.append((name, "ok", rows, round(time.monotonic() - started, 3)))
 
-    lines = read_table(spark, tables_dir, "citizen_lines", spread=True)
+    lines = read_table(spark, tables_dir, "citizen_lines")
     extract = read_table(spark, tables_dir, "order_extract")
     try:
         def land_citizens() -> DataFrame:

@@ -13,13 +13,13 @@ name or host) joined back to the rows they score.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.text import WHITESPACE_CLASS, strip_ws
 from lakeworks.plans.citizen_records import citizen_records
 from lakeworks.plans.processes import MIB, cpu_mean, unique_samples
-from lakeworks.session import checkpoint_root
+from lakeworks.session import checkpoint_root, stored
 from lakeworks.sources.tables import read_table
 
 STANDARD_GENDERS = ("Female", "Male")
@@ -76,7 +76,7 @@ def fill_gender(records: DataFrame, model: DataFrame, prior: float) -> DataFrame
 
 def gender_from_name_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data line with its gender filled in where it is missing or non-standard."""
-    records = citizen_records(read_table(spark, tables_dir, "citizen_lines", spread=True))
+    records = citizen_records(read_table(spark, tables_dir, "citizen_lines"))
     checkpoint_root(spark)
     model = train_gender_model(records).checkpoint(eager=True)
     totals = model.agg(F.sum("females").alias("f"), F.sum(F.col("females") + F.col("males")).alias("n")).first()
@@ -109,17 +109,26 @@ def sample_features(samples: DataFrame) -> DataFrame:
         (F.col("rss_bytes") / F.lit(MIB)).alias("rss_mib"), F.log1p(F.col("rss_bytes")).alias("log_rss"))
 
 
-def train_host_profiles(features: DataFrame) -> DataFrame:
-    """Per host: sample count, mean and standard deviation of CPU and log memory."""
-    return features.groupBy("host").agg(
-        F.count(F.lit(1)).alias("train_samples"),
-        F.avg("cpu_mean").alias("cpu_avg"), F.stddev_samp("cpu_mean").alias("cpu_sd"),
-        F.avg("log_rss").alias("rss_avg"), F.stddev_samp("log_rss").alias("rss_sd"))
+def host_profiles(features: DataFrame) -> DataFrame:
+    """Per host and day: mean and standard deviation of CPU and log memory over all earlier days.
+
+    Days are summed first, so the running sums see one row per host and day. The first day of a host has no profile.
+    """
+    daily = features.groupBy("host", F.to_date("sampled_at").alias("day")).agg(*(
+        f(F.col(c)).alias(f"{c}_{name}") for c in ("cpu_mean", "log_rss")
+        for name, f in (("n", F.count), ("sum", F.sum), ("squares", lambda x: F.sum(x * x)))))
+    earlier = Window.partitionBy("host").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    stats = []
+    for column, short in (("cpu_mean", "cpu"), ("log_rss", "rss")):
+        n, total, squares = (F.sum(f"{column}_{name}").over(earlier) for name in ("n", "sum", "squares"))
+        variance = F.greatest(squares - total * total / n, F.lit(0.0)) / F.nullif(n - 1, F.lit(0))
+        stats += [(total / F.nullif(n, F.lit(0))).alias(f"{short}_avg"), F.sqrt(variance).alias(f"{short}_sd")]
+    return daily.select("host", "day", *stats)
 
 
 def score_samples(features: DataFrame, profiles: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Samples with z-scores against their host's profile and an anomaly flag."""
-    scored = features.join(profiles, "host", "left")
+    """Every sample with z-scores against its host's earlier days and an anomaly flag."""
+    scored = features.withColumn("day", F.to_date("sampled_at")).join(profiles, ["host", "day"], "left")
     cpu_z = (F.col("cpu_mean") - F.col("cpu_avg")) / F.nullif(F.col("cpu_sd"), F.lit(0.0))
     rss_z = (F.col("log_rss") - F.col("rss_avg")) / F.nullif(F.col("rss_sd"), F.lit(0.0))
     cpu_hit = F.coalesce(F.abs(cpu_z) > threshold, F.lit(False))
@@ -130,14 +139,7 @@ def score_samples(features: DataFrame, profiles: DataFrame, threshold: float = 3
                          F.nullif(reason, F.lit("")).alias("reason"))
 
 
-def cpu_anomaly_model(spark: SparkSession, tables_dir: str, score_days: int = 7,
-                      threshold: float = 3.0) -> DataFrame:
-    """Samples of the last ``score_days`` days scored against profiles learned from earlier days."""
+def cpu_anomaly_model(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Every process sample, scored against the profile of its host's earlier days."""
     features = sample_features(read_table(spark, tables_dir, "proc_samples"))
-    last_day = features.agg(F.max(F.to_date("sampled_at")).alias("d")).first()["d"]
-    if last_day is None:
-        return score_samples(features, train_host_profiles(features), threshold)
-    cutoff = F.date_sub(F.lit(last_day), score_days - 1)
-    past = features.where(F.to_date("sampled_at") < cutoff)
-    recent = features.where(F.to_date("sampled_at") >= cutoff)
-    return score_samples(recent, train_host_profiles(past), threshold)
+    return score_samples(features, stored(host_profiles(features), "host-profiles"), threshold)

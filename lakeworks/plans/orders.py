@@ -113,8 +113,9 @@ def validate_orders(extract: DataFrame) -> DataFrame:
 def order_extract_validation(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Bad extract rows with the rule they break, written to a quarantine table."""
     target = target or scratch_path(spark, "orders-quarantine")
-    write_parquet_partitioned(validate_orders(_extract(spark, tables_dir)), target, ["rule"])
-    return spark.read.parquet(target).select("rule", "order_id", "order_date", "customer_id",
+    broken = validate_orders(_extract(spark, tables_dir))
+    write_parquet_partitioned(broken, target, ["rule"])
+    return spark.read.schema(broken.schema).parquet(target).select("rule", "order_id", "order_date", "customer_id",
                                              "order_status", "updated_at", "load_date")
 
 
@@ -200,7 +201,7 @@ def orders_by_citizen_country(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     cur = current_orders(_extract(spark, tables_dir))
     per_customer = cur.groupBy("customer_id", "order_status").agg(F.count(F.lit(1)).alias("orders"))
-    citizens = latest_citizens(citizen_records(read_table(spark, tables_dir, "citizen_lines", spread=True))).select(
+    citizens = latest_citizens(citizen_records(read_table(spark, tables_dir, "citizen_lines"))).select(
         F.col("id").alias("customer_id"), "country")
     joined = per_customer.join(citizens, "customer_id", "left")
     return joined.groupBy("country", "order_status").agg(

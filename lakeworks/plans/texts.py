@@ -15,14 +15,14 @@ from lakeworks.functions.text import contains_term, literal_count, raw_lines, te
 from lakeworks.operators.lines import explode_lines, explode_split, line_offsets, lookup_lines
 from lakeworks.operators.tokens import (distinct_words_per_row, tokenize, top_words, word_count,
                                         word_lookup as _word_lookup)
-from lakeworks.session import scratch_path
+from lakeworks.session import path_exists, scratch_path
 from lakeworks.sources.tables import read_table
 
 FILE_KEYS = ("file_id",)
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_files", spread=True)
+    return read_table(spark, tables_dir, "text_files")
 
 
 def text_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,9 +69,14 @@ def text_line_index(spark: SparkSession, tables_dir: str, index_path: str | None
 def line_lookup(spark: SparkSession, tables_dir: str,
                 line_numbers: Sequence[int] = (1, 2, 3, 50, 1000),
                 index_path: str | None = None) -> DataFrame:
-    """Given line numbers of every file, stripped, read through the stored line index."""
-    index_path = index_path or scratch_path(spark, "line-index")
-    index = build_line_index(spark, _files(spark, tables_dir), index_path)
+    """Given line numbers of every file, stripped, read through the line index.
+
+    An index stored at ``index_path`` is used as it is; otherwise one is built there first.
+    """
+    if index_path and path_exists(spark, f"{index_path}/_SUCCESS"):
+        index = spark.read.parquet(index_path)
+    else:
+        index = build_line_index(spark, _files(spark, tables_dir), index_path or scratch_path(spark, "line-index"))
     return lookup_lines(index, line_numbers, ["file_id"])
 
 

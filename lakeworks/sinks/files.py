@@ -29,6 +29,8 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    # A quoted value may hold line breaks. A file is then read by one task, so writers bound its rows.
+    "multiLine": "true",
 }
 
 
@@ -71,12 +73,9 @@ def csv_to_parquet_once(spark: SparkSession, df: DataFrame, target: str,
     return True
 
 
-def write_csv(df: DataFrame, path: str, rows_per_file: int | None = None, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000, mode: str = "overwrite") -> None:
     """Write CSV files with one header each, at most ``rows_per_file`` rows per file."""
-    writer = df.write.mode(mode).options(**CSV_WRITE_OPTIONS)
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", int(rows_per_file))
-    writer.csv(path)
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", int(rows_per_file)).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def scan_text(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line (column ``value``), LF-separated so a CR stays part of its line."""
-    df = spark.read.option("lineSep", "\n").text(path)
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions)
-    return df
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def scan_csv(spark: SparkSession, path: str | Sequence[str], schema: StructType | str | None = None) -> DataFrame:

@@ -51,9 +51,9 @@ def _fetch_batches(landing: str, timeout_s: float) -> Callable:
     return fetch
 
 
-def fetch_urls(urls: DataFrame, landing: str, timeout_s: float = 300.0) -> DataFrame:
-    """Download every ``url`` row into ``landing``; returns (url, path, bytes) per URL."""
-    return urls.select("url").distinct().mapInPandas(_fetch_batches(landing, timeout_s), FETCH_SCHEMA)
+def fetch_urls(urls: DataFrame, landing: str, timeout_s: float = 300.0, tasks: int = 32) -> DataFrame:
+    """Download every ``url`` row into ``landing`` in ``tasks`` tasks; returns (url, path, bytes) per URL."""
+    return urls.select("url").distinct().repartition(tasks).mapInPandas(_fetch_batches(landing, timeout_s), FETCH_SCHEMA)
 
 
 def scan_csv_urls(spark: SparkSession, urls: DataFrame, landing: str, schema: str) -> DataFrame:

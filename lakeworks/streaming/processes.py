@@ -1,11 +1,8 @@
 """Per-host CPU and memory in five-minute windows from a stream of process samples.
 
-Samples are de-duplicated by id with state bounded by a watermark on the
-arrival time (copies of a sample are identical, so they arrive together).
-Each micro-batch's samples are reduced to mergeable partial aggregates per
-(host, window) - count, CPU sum and count, memory maximum - and logged by
-batch id. The table merges all partials, so a sample that arrives hours
-late still lands in its window, and no window state is held in the stream.
+Each micro-batch logs what the windows need of its samples, by batch id. The
+table removes copies by sample id when it is read, so a sample counts once
+and lands in its window however late it arrives, and the stream holds no state.
 """
 
 from __future__ import annotations
@@ -21,35 +18,27 @@ from lakeworks.streaming.common import read_change_log, run_until_caught_up, str
 SAMPLES_SCHEMA = ("sample_id bigint, sampled_at timestamp_ntz, received_at timestamp_ntz, host string, "
                   "pid int, name string, cmdline array<string>, cpu_num int, num_threads int, "
                   "cpu_per_core array<double>, rss_bytes bigint, total_bytes bigint")
-PARTIAL_SCHEMA = ("host string, window_start timestamp_ntz, samples bigint, cpu_sum double, "
-                  "cpu_n bigint, rss_max bigint")
+LOG_SCHEMA = "sample_id bigint, host string, sampled_at timestamp_ntz, cpu double, rss_bytes bigint"
 
 
-def host_window_stream(spark: SparkSession, source: str, partials: str, checkpoint: str,
-                       window: str = "5 minutes", dedup_horizon: str = "1 day",
+def host_window_stream(spark: SparkSession, source: str, log: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> None:
-    """Log per-batch partial aggregates of distinct samples per (host, window)."""
-    samples = (stream_source(spark, source, SAMPLES_SCHEMA, max_files_per_trigger)
-               .withColumn("arrival", F.col("received_at").cast("timestamp"))
-               .withWatermark("arrival", dedup_horizon)
-               .dropDuplicatesWithinWatermark(["sample_id"]))
+    """Log the samples of each batch, once per sample id within the batch."""
+    samples = stream_source(spark, source, SAMPLES_SCHEMA, max_files_per_trigger)
 
-    def partial(batch: DataFrame, batch_id: int) -> None:
-        cpu = cpu_mean(F.col("cpu_per_core"))
-        agg = batch.groupBy("host", F.window("sampled_at", window).start.alias("window_start")).agg(
-            F.count(F.lit(1)).alias("samples"), F.sum(cpu).alias("cpu_sum"), F.count(cpu).alias("cpu_n"),
-            F.max("rss_bytes").alias("rss_max"))
-        write_batch(agg, partials, batch_id)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("sample_id", "host", "sampled_at", cpu_mean(F.col("cpu_per_core")).alias("cpu"), "rss_bytes")
+        write_batch(rows.dropDuplicates(["sample_id"]), log, batch_id)
 
-    run_until_caught_up(samples, checkpoint, partial)
+    run_until_caught_up(samples, checkpoint, append)
 
 
-def read_host_windows(spark: SparkSession, partials: str, window_minutes: int = 5) -> DataFrame:
-    """Merge the logged partials into one row per (host, window_start)."""
-    log = read_change_log(spark, partials, PARTIAL_SCHEMA)
-    merged = log.groupBy("host", "window_start").agg(
-        F.sum("samples").cast("bigint").alias("samples"), F.sum("cpu_sum").alias("cpu_sum"),
-        F.sum("cpu_n").alias("cpu_n"), F.max("rss_max").alias("rss_max"))
+def read_host_windows(spark: SparkSession, log: str, window_minutes: int = 5) -> DataFrame:
+    """One row per (host, window_start) over all logged samples."""
+    samples = read_change_log(spark, log, LOG_SCHEMA).dropDuplicates(["sample_id"])
+    merged = samples.groupBy("host", F.window("sampled_at", f"{window_minutes} minutes").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("samples"), F.sum("cpu").alias("cpu_sum"), F.count("cpu").alias("cpu_n"),
+        F.max("rss_bytes").alias("rss_max"))
     return merged.select(
         "host", "window_start",
         (F.col("window_start") + F.make_dt_interval(mins=F.lit(window_minutes))).alias("window_end"),
@@ -60,5 +49,5 @@ def read_host_windows(spark: SparkSession, partials: str, window_minutes: int =
 def host_cpu_windows_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Per-host five-minute CPU and memory windows over the streamed samples."""
     root = root or scratch_path(spark, "host-windows")
-    host_window_stream(spark, table_path(tables_dir, "proc_samples"), f"{root}/partials", f"{root}/_checkpoint")
-    return read_host_windows(spark, f"{root}/partials")
+    host_window_stream(spark, table_path(tables_dir, "proc_samples"), f"{root}/samples", f"{root}/_checkpoint")
+    return read_host_windows(spark, f"{root}/samples")

@@ -58,6 +58,7 @@ def test_cpu_anomalies_are_flagged(spark, scratch):
                                 "pid int, name string, cmdline array<string>, cpu_num int, num_threads int, "
                                 "cpu_per_core array<double>, rss_bytes bigint, total_bytes bigint") \
         .write.parquet(f"{scratch}/proc_samples.parquet")
-    got = {r.sample_id: r for r in models.cpu_anomaly_model(spark, scratch, score_days=2).collect()}
+    got = {r.sample_id: r for r in models.cpu_anomaly_model(spark, scratch).collect()}
+    assert len(got) == 201
     assert got[999].anomalous and got[999].reason == "cpu+memory"
-    assert sum(r.anomalous for r in got.values()) == 1
+    assert sum(r.anomalous for r in got.values() if r.sampled_at.day >= 8) == 1

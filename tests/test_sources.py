@@ -10,7 +10,6 @@ def test_text_lines_keep_carriage_returns(spark, scratch):
     with open(path, "wb") as fh:
         fh.write("a\r\nb\nc".encode())
     assert [r.value for r in scan_text(spark, path).collect()] == ["a\r", "b", "c"]
-    assert scan_text(spark, path, min_partitions=3).rdd.getNumPartitions() >= 3
 
 
 def test_csv_scans(spark, scratch):

@@ -86,10 +86,11 @@ def test_host_windows_stream(spark, odd_dir, scratch):
     samples = spark.read.parquet(f"{odd_dir}/proc_samples.parquet")
     landing, partials, ck = f"{scratch}/landing", f"{scratch}/partials", f"{scratch}/ck"
     cut = samples.agg(F.expr("percentile_approx(received_at, 0.5)")).first()[0]
-    samples.where(F.col("received_at") <= cut).write.mode("append").parquet(landing)
-    process_streams.host_window_stream(spark, landing, partials, ck)
+    # the newer half lands first: samples that arrive late must still count
     samples.where(F.col("received_at") > cut).write.mode("append").parquet(landing)
     process_streams.host_window_stream(spark, landing, partials, ck)
+    samples.where(F.col("received_at") <= cut).write.mode("append").parquet(landing)
+    process_streams.host_window_stream(spark, landing, partials, ck)
     process_streams.host_window_stream(spark, landing, partials, ck)
     got = {(r.host, r.window_start): r for r in process_streams.read_host_windows(spark, partials).collect()}
     uniq = {}
