@@ -81,6 +81,7 @@ class TextEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.cached_words = cached_words
         self.words: dict[str, bytes] = {}
+        self.unsafe: set[str] = set()
         vocabulary = self.tokenizer.get_vocab()
         self.starts_with_space = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.starts_with_space[[i for token, i in vocabulary.items() if token.startswith(SPACE_LETTER)]] = True
@@ -99,16 +100,18 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         split = [text.split(" ") for text in texts]
-        different = set(chain.from_iterable(split))
-        unsafe = {w for w in different if not w or w[0].isspace() or any(s in w for s in self.special)}
-        new = list(different - self.words.keys() - unsafe)
+        new = set(chain.from_iterable(split)) - self.words.keys() - self.unsafe
+        unsafe = {w for w in new if not w or w[0].isspace() or any(s in w for s in self.special)}
+        self.unsafe |= unsafe
+        new = list(new - unsafe)
         self._learn(new)
         firsts = self._encode([words[0] for words in split])
-        encoded = [first + b"".join(map(self.words.__getitem__, words[1:])) if not unsafe or unsafe.isdisjoint(words)
+        encoded = [first + b"".join(map(self.words.__getitem__, words[1:])) if not self.unsafe or self.unsafe.isdisjoint(words)
                    else self._encode([text])[0] for text, words, first in zip(texts, split, firsts)]
         if len(self.words) > self.cached_words:  # frequent words come early and stay
             for word in new:
                 del self.words[word]
+            self.unsafe -= unsafe
         return encoded
 
 
