@@ -63,16 +63,17 @@ def train(texts: DataFrame, bits: int = 18, learners: int = 2, passes: int = 3,
                 z[index] += gradient - (np.sqrt(n[index] + gradient ** 2) - np.sqrt(n[index])) / alpha * weight
                 n[index] += gradient ** 2
         weight = _weights(z, n, alpha, beta, l1, l2)
-        used = np.flatnonzero(weight)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weight[used])], names=["bucket", "weight"])
+        if examples:  # bucket -1 counts the learners that had any
+            used = np.flatnonzero(weight)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, used)), pa.array(np.append(1.0, weight[used]))], names=["bucket", "weight"])
 
     order = F.xxhash64("text")
     rows = texts.select(_word_hashes(F.col("text")).alias("words"), F.col("label").cast("double").alias("label"), order.alias("order"))
     learned = (rows.repartition(learners, "order").sortWithinPartitions("order").select("words", "label")
-               .mapInArrow(learn, "bucket long, weight double").groupBy("bucket").agg(F.sum("weight") / learners).toPandas())
-    weights = np.zeros(buckets + 1)
-    weights[learned.iloc[:, 0]] = learned.iloc[:, 1]
-    return weights
+               .mapInArrow(learn, "bucket long, weight double").groupBy("bucket").agg(F.sum("weight").alias("weight")).toPandas())
+    weights = np.zeros(buckets + 2)
+    weights[learned["bucket"].to_numpy(np.int64)] = learned["weight"]
+    return weights[:-1] / max(1.0, weights[-1])
 
 
 def _weights(z: np.ndarray, n: np.ndarray, alpha: float, beta: float, l1: float, l2: float) -> np.ndarray:
