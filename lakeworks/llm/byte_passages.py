@@ -1,4 +1,7 @@
-"""Substring dedup by bytes: long strings that occur more than once anywhere in the corpus."""
+"""Substring dedup by bytes: long strings that occur more than once anywhere in the corpus.
+
+Suffixes are sorted from chosen places only, the minimisers, and only where another text has the same one.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +12,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lakeworks.llm.repeats import Bytes, covered, repeated_spans, with_spans
+from lakeworks.llm.suffixes import equal_windows
 
 
-def remove_repeated_bytes(documents: DataFrame, window_bytes: int = 400, mer_bytes: int = 64) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, window_bytes: int = 400, mer_bytes: int = 64,
+                          large_bucket: int = 5000, together_bytes: int = 1 << 21) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) of every document; ``kept`` is its remaining UTF-8 bytes.
 
     A byte is removed if a string of ``window_bytes`` bytes over it also starts anywhere else, in the same document or in
     another; so no copy stays. ``n_spans`` counts the gaps. NULL is an empty text. Rows that
-    repeat a whole document are copies of each other like any other.
+    repeat a whole document are copies of each other like any other. A minimiser with over ``large_bucket`` pieces of text is
+    counted by aggregates; fewer are compared in one task, with others up to ``together_bytes``.
     """
-    spans = repeated_spans(documents, Bytes, window_bytes, mer_bytes, after_first_document=False, large_bucket=5000)
+    spans = repeated_spans(documents, Bytes, window_bytes, mer_bytes, after_first_document=False,
+                           large_bucket=large_bucket, together_bytes=together_bytes, compare_windows=equal_windows)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,13 +7,13 @@ have equal minimisers, so they meet in the minimiser's bucket. Neighbouring wind
 mostly share one, and travel there as one packed piece of text. Minimisers seen only once
 are left out first, so unique text doesn't travel at all.
 
-In a bucket windows are sorted by hash, and neighbours compared symbol by symbol.
+In a bucket windows are sorted, by hash unless told otherwise, and neighbours compared symbol by symbol.
 A bucket with very many pieces is not gathered: its windows are counted by aggregates instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -35,6 +35,11 @@ def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x * MIX[2]
 
 
+def symbol_hashes(numbers: np.ndarray, seed: int = 1) -> np.ndarray:
+    """A hash of each small number."""
+    return _mix(numbers.astype(np.uint64) + MIX[2], np.uint64(seed))
+
+
 def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length`` symbols in a row, by doubling: two halves, which may overlap, make a whole."""
     size = 1
@@ -76,7 +81,7 @@ class Bytes:
 
     @staticmethod
     def hashes(symbols: np.ndarray) -> np.ndarray:
-        return _mix(symbols.astype(np.uint64) + MIX[2], np.uint64(1))
+        return symbol_hashes(symbols)
 
     @staticmethod
     def pack(symbols: np.ndarray) -> bytes:
@@ -113,15 +118,16 @@ class Words:
         return b" ".join(words)
 
 
-def _equal_before(numbers: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def equal_windows(numbers: np.ndarray, first: np.ndarray, windows: np.ndarray, minimisers: np.ndarray, window: int,
+                  mer: int) -> tuple[np.ndarray, np.ndarray]:
     """An order of the windows that puts equal ones together, and whether each equals the one before it in that order.
 
     Windows are sorted by hash. That equals are equal is verified: a window and its neighbour begin alike and the next
     window along equals its neighbour's next, or else they are compared whole. If a hash misled, another is tried.
     """
+    starts = np.arange(windows.sum()) + np.repeat(first - (np.cumsum(windows) - windows), windows)
     for seed in count(1):
-        symbols = _mix(numbers.astype(np.uint64) + MIX[2], np.uint64(seed))
-        hashes = run_hashes(symbols, window)[starts]
+        hashes = run_hashes(symbol_hashes(numbers, seed), window)[starts]
         order = np.argsort(hashes, kind="stable")
         ranked, placed = hashes[order], starts[order]
         same = np.append(False, ranked[1:] == ranked[:-1])
@@ -137,12 +143,13 @@ def _equal_before(numbers: np.ndarray, starts: np.ndarray, window: int) -> tuple
 
 
 def repeated_spans(documents: DataFrame, kind: type, window: int, mer: int, after_first_document: bool,
-                   large_bucket: int = 1000, flush_bytes: int = 1 << 21) -> DataFrame:
+                   large_bucket: int, together_bytes: int, compare_windows: Callable = equal_windows) -> DataFrame:
     """(doc_id, text_hash, spans): symbols covered by windows that repeat, as arrays of start and stop.
 
     With ``after_first_document`` a window counts as repeated only in documents with a greater id than the smallest that has it
     (a NULL id neither precedes nor follows); otherwise wherever it occurs, if it occurs twice. Spans may overlap. Rows that agree in id
-    and text have the same spans, listed for each.
+    and text have the same spans, listed for each. A bucket of over ``large_bucket`` pieces isn't gathered; small buckets are
+    compared together, about ``together_bytes`` at a time. ``compare_windows`` finds equal windows in a bucket, as ``equal_windows`` does.
     """
     doc_type = documents.schema["doc_id"].dataType.simpleString()
     key = f"doc_id {doc_type}, text_hash long"
@@ -196,9 +203,8 @@ def repeated_spans(documents: DataFrame, kind: type, window: int, mer: int, afte
         n = table.column("windows").to_numpy()
         numbers = kind.numbers(kind.joint.join(table.column("packed").to_pylist()))
         first = np.cumsum(n + window - 1) - (n + window - 1)
-        starts = np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)
-        order, same = _equal_before(numbers, starts, window)
-        repeated = np.zeros(len(starts), bool)
+        order, same = compare_windows(numbers, first, n, table.column("minimiser").to_numpy(), window, mer)
+        repeated = np.zeros(len(order), bool)
         if after_first_document:
             ids = np.unique(table.column("doc_id").to_numpy(), return_inverse=True)[1]
             ids = np.repeat(ids, n)[order]
@@ -219,7 +225,7 @@ def repeated_spans(documents: DataFrame, kind: type, window: int, mer: int, afte
             changes = np.flatnonzero(np.append(not waiting or waiting[-1].column("minimiser")[-1].as_py() != buckets[0], buckets[1:] != buckets[:-1]))
             for change in changes:  # a bucket ends before each of these rows
                 full = size + (ends[change - 1] if change else 0) - (ends[begin - 1] if begin else 0)
-                if full >= flush_bytes:
+                if full >= together_bytes:
                     yield compare(pa.Table.from_batches([*waiting, batch.slice(begin, change - begin)]))
                     waiting, size, begin = [], 0, change
             waiting.append(batch.slice(begin))

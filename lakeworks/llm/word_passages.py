@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame
 from lakeworks.llm.repeats import Words, covered, repeated_spans, with_spans
 
 
-def remove_repeated_passages(documents: DataFrame, window_words: int = 50, mer_words: int = 8) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window_words: int = 50, mer_words: int = 8,
+                             large_bucket: int = 1000, together_bytes: int = 1 << 21) -> DataFrame:
     """(doc_id, n_words, n_removed, kept) of every document; ``kept`` is its remaining words, joined by spaces.
 
     A word is removed if a window of ``window_words`` words over it also starts in a document with a smaller doc_id. So the
     first document keeps a passage and repeats within one document stay. NULL has no words. A document
-    without an id is left whole, and so are rows that repeat an id.
+    without an id is left whole, and so are rows that repeat an id. A minimiser with over ``large_bucket`` pieces of text is
+    counted by aggregates; fewer are compared in one task, with others up to ``together_bytes``.
     """
-    spans = repeated_spans(documents, Words, window_words, mer_words, after_first_document=True)
+    spans = repeated_spans(documents, Words, window_words, mer_words, after_first_document=True,
+                           large_bucket=large_bucket, together_bytes=together_bytes)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,7 +4,6 @@ from collections import Counter
 
 import pytest
 
-from lakeworks.llm import repeats
 from lakeworks.llm.byte_passages import remove_repeated_bytes
 from lakeworks.llm.word_passages import remove_repeated_passages
 from tests.llm.rows import SCHEMA, make_documents, odd_texts, whitespace_words
@@ -24,25 +23,25 @@ def texts():
 
 
 @pytest.mark.parametrize("large_bucket", [5000, 2])
-def test_words_equal_all_windows(spark, monkeypatch, large_bucket):
-    monkeypatch.setattr(repeats.repeated_spans, "__defaults__", (large_bucket, 3000))
+def test_words_equal_all_windows(spark, large_bucket):
     words = {i: [w.encode() for w in whitespace_words(t)] for i, t in enumerate(texts())}
     first = {}
     for i, own in words.items():
         for k in range(len(own) - 49):
             first.setdefault(tuple(own[k:k + 50]), i)
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeated_passages(make_documents(spark, texts())).collect()}
+    found = remove_repeated_passages(make_documents(spark, texts()), large_bucket=large_bucket, together_bytes=3000)
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found.collect()}
     for i, own in words.items():
         gone = cover(own, 50, lambda w: first[tuple(w)] < i)
         assert got[i] == (len(own), len(gone), b" ".join(w for k, w in enumerate(own) if k not in gone).decode())
 
 
 @pytest.mark.parametrize("large_bucket", [5000, 2])
-def test_bytes_equal_all_windows(spark, monkeypatch, large_bucket):
-    monkeypatch.setattr(repeats.repeated_spans, "__defaults__", (large_bucket, 3000))
+def test_bytes_equal_all_windows(spark, large_bucket):
     data = {i: (t or "").encode() for i, t in enumerate(texts())}
     often = Counter(d[k:k + 400] for d in data.values() for k in range(len(d) - 399))
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_bytes(make_documents(spark, texts())).collect()}
+    found = remove_repeated_bytes(make_documents(spark, texts()), large_bucket=large_bucket, together_bytes=3000)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()}
     for i, own in data.items():
         gone = cover(own, 400, lambda w: often[w] > 1)
         spans = sum(k - 1 not in gone for k in gone)
