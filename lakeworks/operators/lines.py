@@ -8,9 +8,12 @@ of all earlier lines, so a leading byte-order mark counts 3 bytes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.arrays import exclusive_prefix_sums
@@ -57,33 +60,46 @@ def explode_split(df: DataFrame, col: str, sep: str, keys: Sequence[str]) -> Dat
             .select(*keys, (F.col("pos") + 1).cast("int").alias("piece_no"), "piece"))
 
 
-def file_line_offsets(spark, path: str) -> DataFrame:
-    """Byte-offset index of every line of the text files under ``path``, read in parallel splits.
-
-    Large files are read as many splits (a line belongs to the split where
-    it starts), so no file is indexed in one task. Lines are numbered within
-    each split in reading order; each split's line and byte totals, summed
-    over the earlier splits of its file (one small row per split), place
-    them in the file. Lines end at LF; a CR before it stays in the counted
-    bytes and is dropped from ``line``. The reader drops a leading UTF-8
-    byte-order mark; a file whose size exceeds the counted bytes by 2 or 3
-    had one, so its later lines move 3 bytes and line 1 gets the mark back.
-    Returns (file_path, line_no, byte_offset, line).
+def _place_in_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds how many lines and bytes come before each line in its split; a split's lines arrive one after another."""
+    current, lines, size = None, 0, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        split = pc.binary_join_element_wise(batch.column("file_path"), batch.column("split_start").cast("string"), "\n")
+        opens = np.append(split[0].as_py() != current, pc.not_equal(split[1:], split[:-1]).to_numpy(zero_copy_only=False))
+        row, own = np.arange(len(split)), batch.column("bytes").to_numpy()
+        head = np.maximum.accumulate(np.where(opens, row, 0))
+        before = np.cumsum(own) - own
+        continued = np.cumsum(opens) == 0
+        lines_before = row - head + np.where(continued, lines, 0)
+        bytes_before = before - before[head] + np.where(continued, size, 0)
+        current, lines, size = split[-1].as_py(), int(lines_before[-1]) + 1, int(bytes_before[-1] + own[-1])
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("file_path", "split_start", "line")), pa.array(lines_before), pa.array(bytes_before)],
+            names=["file_path", "split_start", "line", "lines_in_split", "bytes_in_split"])
+
+
+def file_line_offsets(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files anywhere under ``path``, with its number and byte offset, read in parallel splits.
+
+    A large file is read as many splits. Lines are numbered within their split by the task that reads
+    them, so text isn't shuffled for it; each split's totals (one small row per split) place it in the
+    file. Lines end at LF, CRLF or a lone CR, as in ``line_offsets``. The reader drops a leading UTF-8
+    byte-order mark; a file whose size exceeds the counted bytes by 2 or 3 had one, so its later lines
+    move 3 bytes and line 1 gets the mark back. Returns (file_path, line_no, byte_offset, line).
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        "value", F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("pos"))
-    sized = lines.withColumn("bytes", F.octet_length("value") + 1)
-    in_split = Window.partitionBy("file_path", "split_start").orderBy("pos")
-    local = sized.select(
-        "file_path", "split_start", "value",
-        F.row_number().over(in_split).alias("n_in_split"),
-        F.coalesce(F.sum("bytes").over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("offset_in_split"))
-    splits = sized.groupBy("file_path", "file_size", "split_start").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("bytes").alias("bytes"))
+    pieces = F.split(F.regexp_replace("value", "\r\\z", ""), "\r")
+    read = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+        "value", pieces.alias("pieces"), F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_size").alias("file_size"), F.col("_metadata.file_block_start").alias("split_start"))
+    both_endings = (F.col("pos") == F.size("pieces") - 1) & F.col("value").endswith("\r")  # CR and LF
+    lines = read.select("*", F.posexplode("pieces").alias("pos", "line")).select(
+        "file_path", "split_start", "line", (F.octet_length("line") + 1 + both_endings.cast("int")).cast("bigint").alias("bytes"))
+    local = lines.mapInArrow(_place_in_split, "file_path string, split_start bigint, line string, "
+                                              "lines_in_split bigint, bytes_in_split bigint")
+    splits = read.groupBy("file_path", "file_size", "split_start").agg(
+        F.sum(F.size("pieces")).alias("lines"), F.sum(F.octet_length("value") + 1).alias("bytes"))
     earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("file_path")
     placed = splits.select(
@@ -91,11 +107,9 @@ def file_line_offsets(spark, path: str) -> DataFrame:
         F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"),
         F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("bytes_before"),
         ((F.col("file_size") - F.sum("bytes").over(whole)) >= 2).alias("had_bom"))
-    joined = local.join(placed, ["file_path", "split_start"])
-    line_no = (F.col("lines_before") + F.col("n_in_split")).cast("bigint")
+    line_no = F.col("lines_before") + F.col("lines_in_split") + 1
     shift = F.when(F.col("had_bom") & (line_no > 1), F.lit(3)).otherwise(F.lit(0))
-    text = F.regexp_replace("value", "\r\\z", "")
-    return joined.select(
+    return local.join(placed, ["file_path", "split_start"]).select(
         "file_path", line_no.alias("line_no"),
-        (F.col("bytes_before") + F.col("offset_in_split") + shift).cast("bigint").alias("byte_offset"),
-        F.when(F.col("had_bom") & (line_no == 1), F.concat(F.lit("﻿"), text)).otherwise(text).alias("line"))
+        (F.col("bytes_before") + F.col("bytes_in_split") + shift).alias("byte_offset"),
+        F.when(F.col("had_bom") & (line_no == 1), F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")).alias("line"))

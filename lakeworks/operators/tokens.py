@@ -39,10 +39,14 @@ def word_lookup(df: DataFrame, col: str, word: str) -> DataFrame:
     return total.where(F.col("count") > 0).select(F.lit(word).alias("word"), "count")
 
 
-def top_words(df: DataFrame, col: str, k: int) -> DataFrame:
-    """The k most frequent tokens; ties by word. Keeps only k rows per task when ranking."""
-    counts = word_count(df, col)
-    return counts.orderBy(F.col("count").desc(), F.col("word")).limit(k)
+def approx_top_words(df: DataFrame, col: str, k: int, tracked: int = 100_000) -> DataFrame:
+    """About the k most frequent tokens with estimated counts, from sketches of at most ``tracked`` words each.
+
+    Memory doesn't grow with the vocabulary. A count is off by about 3.5 / ``tracked`` of all tokens at most.
+    """
+    words = df.select(F.explode(tokens(col)).alias("word"))
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).toDF("word", "count")
 
 
 def distinct_words_per_row(df: DataFrame, col: str, key: str, rsd: float = 0.01) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, StringType, StructField, StructType)
 
+from lakeworks.operators.lines import file_line_offsets
 from lakeworks.operators.search import term_summary
 from lakeworks.operators.versions import latest_by_key
 from lakeworks.plans.citizen_records import (RECORD_COLUMNS, citizen_records, citizen_text_fields,
                                              is_data_line)
 from lakeworks.plans.citizen_reports import rejected_lines
-from lakeworks.session import (file_signature, list_children, path_exists, scratch_path,
+from lakeworks.session import (file_signature, list_children, path_exists, path_in_storage, scratch_path,
                                stable_scratch_path)
 from lakeworks.sinks.files import csv_to_parquet_once, read_csv, write_csv, write_parquet_partitioned
 from lakeworks.sources.tables import read_table, table_path
@@ -127,6 +128,26 @@ def citizen_batches_union(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").cast("bigint").alias("id"), "name", "country")
 
 
+# -------------------------------------------------------------- landed files
+
+LINES_SCHEMA = "file_name string, line_no bigint, load_date date, value string"
+
+
+def land_citizen_files(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Land the raw CSV files under ``root`` as numbered lines in ``table``, the input of every citizens job.
+
+    Lines are kept as they are, malformed ones and header copies included, and quotes never join two. Files are named by
+    their path below ``root``; its ``load_date=`` folder dates them. The table is partitioned by load date, and landing a
+    day again replaces it.
+    """
+    below_root = F.substring(F.regexp_replace(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "^[^:/]+:(//[^/]*)?", ""),
+                             len(path_in_storage(spark, root).rstrip("/")) + 1, 1 << 20)
+    lines = file_line_offsets(spark, root).select(below_root.alias("file_name"), "line_no", F.col("line").alias("value"))
+    day = F.regexp_extract("file_name", "/load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+    write_parquet_partitioned(lines.withColumn("load_date", day.try_cast("date")), table, ["load_date"], dynamic=True)
+    return spark.read.schema(LINES_SCHEMA).parquet(table).select("file_name", "line_no", "load_date", "value")
+
+
 # ------------------------------------------------------------- current state
 
 def version_rows(records: DataFrame) -> DataFrame:

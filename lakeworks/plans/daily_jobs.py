@@ -99,9 +99,12 @@ def _log_notifier(spark: SparkSession, log_path: str) -> Callable[[str, str], No
 
 
 def nightly_lake_refresh(spark: SparkSession, tables_dir: str, root: str | None = None,
-                         notify: Callable[[str, str], None] | None = None) -> DataFrame:
+                         notify: Callable[[str, str], None] | None = None,
+                         load_date: dt.date | None = None) -> DataFrame:
     """The whole daily run: land citizens and orders, merge current states, publish reports.
 
+    With ``load_date`` orders are landed, citizens merged and reports published for that day alone; without, for
+    every day. Citizens files are landed once each, whenever they arrived.
     Steps run in order; each records its duration and output row count. On
     success or failure ``notify(status, message)`` is called (by default it
     appends to a run-log table next to the outputs); a failure is re-raised
@@ -118,6 +121,8 @@ def nightly_lake_refresh(spark: SparkSession, tables_dir: str, root: str | None
 
     lines = read_table(spark, tables_dir, "citizen_lines")
     extract = read_table(spark, tables_dir, "order_extract")
+    if load_date is not None:
+        lines, extract = (t.where(F.col("load_date") == F.lit(load_date)) for t in (lines, extract))
     try:
         def land_citizens() -> DataFrame:
             ingest_citizen_stream(spark, table_path(tables_dir, "citizen_lines"), f"{root}/lake/citizens",
@@ -137,7 +142,7 @@ def nightly_lake_refresh(spark: SparkSession, tables_dir: str, root: str | None
             return spark.read.parquet(f"{root}/warehouse/orders")
 
         def publish_reports() -> DataFrame:
-            publish_population(spark, lines, f"{root}/warehouse")
+            publish_population(spark, lines, f"{root}/warehouse", load_date)
             return read_population(spark, f"{root}/warehouse")
 
         for name, action in (("land_citizens", land_citizens), ("land_orders", land_orders),

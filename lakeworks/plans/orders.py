@@ -209,6 +209,27 @@ def orders_by_citizen_country(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count("customer_id").alias("customers"))
 
 
+def order_fulfilment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long orders stay in a status before they move to another, per pair of statuses.
+
+    A stay lasts from its first version to the next stay's first version, so an order's last status gives none.
+    The mean is exact; the median and the 95th percentile are sketched. Windows run over one order's versions.
+    """
+    versions = _extract(spark, tables_dir).select(
+        "order_id", "updated_at", normalize_status("order_status").alias("status")).where("status IS NOT NULL")
+    in_order = Window.partitionBy("order_id").orderBy("updated_at")
+    stays = (versions.dropDuplicates(["order_id", "updated_at"])
+             .withColumn("from_status", F.lag("status").over(in_order))
+             .where("from_status IS NULL OR from_status <> status"))
+    moves = stays.withColumn("since", F.lag("updated_at").over(in_order)).where("since IS NOT NULL")
+    took = F.timestamp_diff("MICROSECOND", "since", "updated_at")
+    hours = F.lit(3_600_000_000)
+    return moves.groupBy("from_status", F.col("status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("moves"), (F.avg(took) / hours).alias("mean_hours"),
+        (F.percentile_approx(took, 0.5) / hours).alias("median_hours"),
+        (F.percentile_approx(took, 0.95) / hours).alias("p95_hours"))
+
+
 # DuckDB SQL stating what the order reports return, over a view named order_extract.
 ORDER_STATUS_COUNTS_SQL = "SELECT order_status, COUNT(*) AS n FROM order_extract GROUP BY order_status"
 
@@ -251,3 +272,12 @@ LATE_ORDER_VERSIONS_SQL = (
     "SELECT a.order_id, a.updated_at, a.load_date, max(b.updated_at) AS newest_loaded "
     "FROM v a JOIN v b ON a.order_id = b.order_id AND b.load_date < a.load_date "
     "GROUP BY 1, 2, 3 HAVING max(b.updated_at) > a.updated_at")
+
+ORDER_FULFILMENT_MOVES_SQL = (
+    "WITH v AS (SELECT DISTINCT order_id, updated_at, upper(trim(order_status)) AS status FROM order_extract "
+    "WHERE order_status IS NOT NULL), "
+    "s AS (SELECT *, lag(status) OVER (PARTITION BY order_id ORDER BY updated_at) AS from_status FROM v), "
+    "m AS (SELECT *, lag(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at) AS since FROM s "
+    "WHERE from_status IS DISTINCT FROM status) "
+    "SELECT from_status, status AS to_status, COUNT(*) AS moves, "
+    "avg(date_diff('microsecond', since, updated_at)) / 3600000000 AS mean_hours FROM m WHERE since IS NOT NULL GROUP BY 1, 2")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.text import contains_term, literal_count, raw_lines, text_lines
 from lakeworks.operators.lines import explode_lines, explode_split, line_offsets, lookup_lines
-from lakeworks.operators.tokens import (distinct_words_per_row, tokenize, top_words, word_count,
+from lakeworks.operators.tokens import (approx_top_words as _approx_top_words, distinct_words_per_row, tokenize, word_count,
                                         word_lookup as _word_lookup)
 from lakeworks.session import path_exists, scratch_path
 from lakeworks.sources.tables import read_table
@@ -121,5 +121,5 @@ def approx_distinct_words_per_file(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """The k most frequent words across all files, with their counts."""
-    return top_words(_files(spark, tables_dir), "content", k)
+    """About the k most frequent words across all files, with estimated counts, in bounded memory."""
+    return _approx_top_words(_files(spark, tables_dir), "content", k)

@@ -89,6 +89,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def path_in_storage(spark: SparkSession, path: str) -> str:
+    """The absolute path without scheme and host."""
+    fs, hpath = _hadoop_path(spark, path)
+    return str(fs.makeQualified(hpath).toUri().getPath())
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names a single file rather than a folder."""
     fs, hpath = _hadoop_path(spark, path)

@@ -1,24 +1,21 @@
 """Downloading CSV files from URLs to shared storage, then reading them as one table.
 
-Each URL is fetched by an executor task (``mapInPandas``), streamed to a
-file named by the URL's digest in a landing folder that every node mounts,
-and renamed into place only when complete, so a retried task overwrites a
-partial download instead of adding one. The files are then read by Spark's
-CSV reader in parallel; nothing passes through the driver.
+Executor tasks download the URLs, and Spark writes what they read to a landing folder, so the folder may be on any
+storage that Spark can write, and a retried task leaves no second copy. Spark's CSV reader then
+reads the folder in parallel; nothing passes through the driver.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-import shutil
 import sys
 import urllib.request
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeworks.sinks.files import CSV_READ_OPTIONS
 
@@ -26,44 +23,37 @@ from lakeworks.sinks.files import CSV_READ_OPTIONS
 # travels with each task by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FETCH_SCHEMA = "url string, path string, bytes bigint"
 
+def _whole_lines(source: BinaryIO, size: int = 1 << 20) -> Iterator[bytes]:
+    """The content in blocks of whole lines, each without its last line feed."""
+    rest = b""
+    while piece := source.read(size):
+        lines, ending, rest = (rest + piece).rpartition(b"\n")
+        if ending:
+            yield lines
+    if rest:
+        yield rest
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
 
-
-def _fetch_batches(landing: str, timeout_s: float) -> Callable:
+def _download(timeout_s: float) -> Callable:
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        folder = _local(landing)
-        os.makedirs(folder, exist_ok=True)
         for batch in batches:
-            out = []
             for url in batch["url"]:
-                name = hashlib.sha1(url.encode()).hexdigest() + ".csv"
-                target = os.path.join(folder, name)
-                partial = target + f".part-{os.getpid()}"
-                with urllib.request.urlopen(url, timeout=timeout_s) as response, open(partial, "wb") as sink:
-                    shutil.copyfileobj(response, sink, 1 << 20)
-                os.replace(partial, target)
-                out.append((url, target, os.path.getsize(target)))
-            yield pd.DataFrame(out, columns=["url", "path", "bytes"])
+                with urllib.request.urlopen(url, timeout=timeout_s) as response:
+                    for number, lines in enumerate(_whole_lines(response)):
+                        yield pd.DataFrame({"url": [url], "block": [number], "lines": [lines]})
     return fetch
 
 
-def fetch_urls(urls: DataFrame, landing: str, timeout_s: float = 300.0, tasks: int = 32) -> DataFrame:
-    """Download every ``url`` row into ``landing`` in ``tasks`` tasks; returns (url, path, bytes) per URL."""
-    return urls.select("url").distinct().repartition(tasks).mapInPandas(_fetch_batches(landing, timeout_s), FETCH_SCHEMA)
+def fetch_urls(urls: DataFrame, landing: str, timeout_s: float = 300.0, tasks: int = 32) -> None:
+    """Download every different ``url`` in ``tasks`` tasks to a file of its own under ``landing``, a new folder."""
+    blocks = urls.select("url").distinct().repartition(tasks).mapInPandas(
+        _download(timeout_s), "url string, block bigint, lines binary")
+    files = blocks.select(F.sha1("url").alias("file"), "block", F.col("lines").cast("string").alias("value"))
+    files.sortWithinPartitions("file", "block").select("file", "value").write.partitionBy("file").text(landing)
 
 
 def scan_csv_urls(spark: SparkSession, urls: DataFrame, landing: str, schema: str) -> DataFrame:
-    """Download the URLs to ``landing`` and read the files as one CSV table with a header.
-
-    Only the list of downloaded file paths (one short row per URL) reaches
-    the driver, to hand it to the reader.
-    """
-    fetched = fetch_urls(urls, landing).collect()
-    paths = [r["path"] for r in fetched]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(paths)
+    """Download the URLs to ``landing`` and read the files as one CSV table with a header."""
+    fetch_urls(urls, landing)
+    return spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", "true").schema(schema).csv(landing)

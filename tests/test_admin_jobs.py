@@ -1,4 +1,6 @@
+import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.plans import daily_jobs, lake_admin
@@ -58,6 +60,24 @@ def test_nightly_refresh_runs_and_notifies(spark, small_dir, scratch):
     assert seen == ["success"]
 
 
+def test_nightly_refresh_of_one_day_publishes_that_day(spark, small_dir, scratch):
+    day = dt.date(2026, 6, 3)
+    daily_jobs.nightly_lake_refresh(spark, small_dir, root=scratch, load_date=day)
+    assert {r.load_date for r in daily_jobs.read_population(spark, f"{scratch}/warehouse").collect()} == {day}
+    assert {r.load_date for r in spark.read.parquet(f"{scratch}/lake/orders").select("load_date").collect()} == {day}
+    assert [r.status for r in daily_jobs.run_log(spark, scratch).collect()] == ["success"]
+
+
+def test_nightly_refresh_tells_which_step_failed(spark, small_dir, scratch, monkeypatch):
+    def fail(*args):
+        raise ValueError("no space")
+    monkeypatch.setattr(daily_jobs, "load_order_extract", fail)
+    seen = []
+    with pytest.raises(ValueError):
+        daily_jobs.nightly_lake_refresh(spark, small_dir, root=scratch, notify=lambda *notice: seen.append(notice))
+    assert seen == [("failure", "1 steps done; failed: ValueError: no space")]
+
+
 def test_file_profile_counts_rows(spark, small_dir):
     prof = lake_admin.lake_file_profile(spark, small_dir)
     total = prof.agg(F.sum("rows")).first()[0]

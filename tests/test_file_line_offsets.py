@@ -12,8 +12,9 @@ def test_file_index_matches_content_rules_across_splits(spark, odd_dir, scratch)
     os.makedirs(folder)
     expected = []
     contents = list(zip(files.file_id, files.content))
-    # made-up extra files for the edge cases: a mark, CRLF, no final newline, empty
-    contents += [(1, "﻿first\r\nsecond\r\nthird"), (2, "a\n\nb\n"), (3, "")]
+    # made-up extra files for the edge cases: a mark, CRLF, no final newline, empty, lone CRs
+    contents += [(1, "﻿first\r\nsecond\r\nthird"), (2, "a\n\nb\n"), (3, ""),
+                 (4, "one\rtwo\nthree\r\r\n\rfour\r"), (5, "\ufeff\rx\r\r")]
     for fid, content in contents:
         name = f"{folder}/f{fid}.txt"
         with open(name, "wb") as fh:

@@ -82,3 +82,10 @@ def test_query_matches_sql(spark, folder, duck, name):
     expected = duck.execute(sql).fetchall()
     assert len(got.columns) == len(duck.description)
     assert multiset(tuple(r) for r in got.collect()) == multiset(expected)
+
+
+def test_order_moves_match_sql(spark, folder, duck):
+    got = orders.order_fulfilment_times(spark, folder)
+    moves = got.select("from_status", "to_status", "moves", "mean_hours").collect()
+    assert multiset(map(tuple, moves)) == multiset(duck.execute(orders.ORDER_FULFILMENT_MOVES_SQL).fetchall())
+    assert all(0 <= r.median_hours <= r.p95_hours for r in got.collect())

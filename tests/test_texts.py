@@ -2,8 +2,10 @@ import collections
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lakeworks.operators.lines import line_offsets
+from lakeworks.operators.tokens import approx_top_words
 from lakeworks.plans import texts
 from tests import plain_python as pp
 
@@ -92,6 +94,7 @@ def test_tokens_and_words(spark, odd_dir, files, scratch):
     top = texts.approx_top_words(spark, odd_dir, k=20).collect()
     kth = sorted(wc.values(), reverse=True)[19]
     assert all(wc[r.word] >= 0.9 * kth and r["count"] == wc[r.word] for r in top)
+    assert {w for w, n in wc.items() if n >= 1.1 * kth} <= {r.word for r in top}
     for r in texts.approx_distinct_words_per_file(spark, odd_dir).collect():
         toks = pp.tokens(dict((f, c) for f, _, c in files)[r.file_id])
         assert r.tokens == len(toks)
@@ -116,3 +119,11 @@ def test_term_occurrences_text(spark, odd_dir, files):
 def test_offsets_operator_keeps_other_keys(spark):
     df = spark.createDataFrame([(1, "x\ny")], "k int, t string")
     assert [tuple(r) for r in line_offsets(df, "t", ["k"]).orderBy("line_no").collect()] == [(1, 1, 0, "x"), (1, 2, 2, "y")]
+
+
+def test_top_words_of_a_vocabulary_larger_than_the_sketch(spark):
+    rare = spark.range(40000).select(F.concat(F.lit("rare"), "id").alias("text"))
+    often = spark.range(3000).select(F.lit("often often seldom").alias("text"))
+    top = approx_top_words(rare.unionByName(often), "text", k=2, tracked=1000).collect()
+    assert [r.word for r in top] == ["often", "seldom"]
+    assert all(abs(r["count"] - n) <= 0.01 * 49000 for r, n in zip(top, (6000, 3000)))
