@@ -13,6 +13,7 @@ A bucket with very many pieces is not gathered: its windows are counted by aggre
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count
 
@@ -185,6 +186,19 @@ def repeated_spans(documents: DataFrame, kind: type, window: int, mer: int, afte
                     [batch.column("doc_id").take(owner), batch.column("text_hash").take(owner), runs.field("minimiser"), start, n,
                      pa.array(packed, pa.binary())], names=["doc_id", "text_hash", "minimiser", "start", "windows", "packed"])
 
+    def pack_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each different piece of a document once, with all places where it starts."""
+        for batch in batches:
+            for row in range(batch.num_rows):
+                symbols, runs = kind.split(batch.column("text")[row].as_py().encode()), batch.column("runs")[row].values
+                places = defaultdict(list)
+                for start, n in zip(runs.field("start").to_pylist(), runs.field("windows").to_pylist()):
+                    places[kind.pack(symbols[start:start + n + window - 1])].append(start)
+                owner = pa.array(np.full(len(places), row))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(owner), batch.column("text_hash").take(owner), pa.array(places, pa.binary()),
+                     pa.array(places.values(), pa.list_(pa.int64()))], names=["doc_id", "text_hash", "packed", "starts"])
+
     def spans(table: pa.Table, repeated: np.ndarray) -> pa.RecordBatch:
         """Runs of repeated windows within each piece."""
         n = table.column("windows").to_numpy()
@@ -252,18 +266,18 @@ def repeated_spans(documents: DataFrame, kind: type, window: int, mer: int, afte
 
     # Copies of a text have equal pieces: each different piece is looked at once, whatever the number of its copies.
     large = join_documents(texts, wanted.where("large"), "inner").select("doc_id", "text_hash", "text", "runs")
-    large = stored(large.mapInArrow(pack, f"{key}, minimiser long, start long, windows long, packed binary")
+    large = stored(large.mapInArrow(pack_once, f"{key}, packed binary, starts array<long>")
                    .withColumn("piece", F.md5("packed")), "large-buckets")
-    different = large.groupBy("piece").agg(F.first("packed").alias("packed"), F.count(F.lit(1)).alias("n"),
+    different = large.groupBy("piece").agg(F.first("packed").alias("packed"), F.sum(F.size("starts")).alias("n"),
                                            F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     windows = stored(different.mapInArrow(alone, f"piece string, n long, low {doc_type}, high {doc_type}, at long, hash long"), "large-bucket-windows")
     first = windows.groupBy("hash").agg(F.sum("n").alias("n"), F.min("low").alias("first"), F.max("high").alias("last"))
     first = stored(first.where("first < last" if after_first_document else "n > 1").select("hash", "first"), "repeated-windows")
     repeats = stored(windows.join(first, "hash").groupBy("piece").agg(F.collect_list(F.struct("at", "first")).alias("repeats")), "repeated-pieces")
-    again = large.select("doc_id", "text_hash", "start", "piece").join(repeats, "piece")
+    again = large.select("doc_id", "text_hash", "starts", "piece").join(repeats, "piece")
     hit = F.filter("repeats", lambda x: x["first"] < F.col("doc_id")) if after_first_document else F.col("repeats")
-    return found.unionByName(again.select("doc_id", "text_hash", F.transform(
-        hit, lambda x: F.struct((F.col("start") + x["at"]).alias("start"), (F.col("start") + x["at"] + window).alias("stop"))).alias("spans")))
+    return found.unionByName(again.select("doc_id", "text_hash", F.flatten(F.transform("starts", lambda start: F.transform(
+        hit, lambda x: F.struct((start + x["at"]).alias("start"), (start + x["at"] + window).alias("stop"))))).alias("spans")))
 
 
 def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
