@@ -1,135 +1,21 @@
-"""Row and column operators: projections, filters, sorts, unions and layout.
-
-These are the basic reshaping steps of the lake's jobs, each one plain
-DataFrame call with the rule it follows spelled out.
-"""
+"""SQL over DataFrames, and how a DataFrame's rows are spread over its partitions."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.functions.csvline import raw_field
-
-
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
-    return df.withColumnRenamed(old, new)
-
-
-def cast_column(df: DataFrame, col: str, to_type: str, into: str | None = None) -> DataFrame:
-    """Add (or replace) ``into`` as ``col`` cast to ``to_type``; names may hold spaces."""
-    return df.withColumn(into or col, F.col(f"`{col}`").cast(to_type))
-
-
-def map_values(df: DataFrame, into: str, expr: Column) -> DataFrame:
-    """Add a column computed from each row."""
-    return df.withColumn(into, expr)
-
-
-def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    return df.where(predicate)
-
-
-def select_columns_matching(df: DataFrame, pattern: str) -> DataFrame:
-    """Columns whose name contains ``pattern`` in any case."""
-    return df.select(*[c for c in df.columns if pattern.lower() in c.lower()])
-
-
-def drop_header_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
-    """Drop every line equal to the header, wherever it appears.
-
-    Without ``header`` the first line of the input (as read, before any
-    shuffle) is taken as the header.
-    """
-    if header is None:
-        first = lines.select("value").first()
-        if first is None:
-            return lines
-        header = first["value"]
-    return lines.where(F.col("value") != F.lit(header))
-
-
-def split_field(lines: DataFrame, index: int, sep: str = ",", alias: str = "field") -> DataFrame:
-    """Add the zero-based field of a raw line split on ``sep``, quotes ignored; NULL if missing."""
-    return lines.withColumn(alias, raw_field("value", index, sep))
-
-
-def filter_field_equals(lines: DataFrame, index: int, value: str, sep: str = ",") -> DataFrame:
-    """Whole lines whose raw field equals ``value`` exactly, case included."""
-    return lines.where(raw_field("value", index, sep) == F.lit(value))
-
-
-def count_by_field(lines: DataFrame, index: int, sep: str = ",", alias: str = "n") -> DataFrame:
-    """Lines per raw field value (NULL for lines too short)."""
-    return lines.groupBy(raw_field("value", index, sep).alias("field")).agg(F.count(F.lit(1)).alias(alias))
-
-
-def sort_rows(df: DataFrame, by: Sequence[str], descending: bool = False) -> DataFrame:
-    """Total order: the sort keys, then every other column as tie-breaker."""
-    keys = [F.col(c).desc() if descending else F.col(c).asc() for c in by]
-    return df.orderBy(*keys, *[F.col(c) for c in df.columns if c not in by])
-
-
-def take_rows(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -> DataFrame:
-    """The first n rows in an order (a bounded take, not a full sort)."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
-def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate batches by column name, duplicates kept, with ``batch_no`` 1..n in list order."""
-    tagged = [f.withColumn("batch_no", F.lit(i + 1)) for i, f in enumerate(frames)]
-    out = tagged[0]
-    for f in tagged[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def repartition_rows(df: DataFrame, n: int) -> DataFrame:
-    return df.repartition(n)
-
-
-def coalesce_partitions(df: DataFrame, n: int) -> DataFrame:
-    return df.coalesce(n)
-
-
-@contextmanager
-def cache_table(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
-    """Keep a dataset for several actions inside a ``with`` block, then release it."""
-    df.persist(level)
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
 
 def partition_profile(df: DataFrame, sample: int = 5) -> DataFrame:
     """Per partition: its row count and its first ``sample`` rows as JSON.
 
-    Rows are numbered within each partition as read (no shuffle of the data:
-    the window runs over the partition id, which the rows already carry),
-    and only the sampled rows are kept.
+    Each partition is reduced to one row before anything is shuffled.
     """
-    pid = F.spark_partition_id()
-    tagged = df.select(pid.alias("partition_id"), F.monotonically_increasing_id().alias("_pos"),
-                       F.to_json(F.struct(*df.columns)).alias("row"))
-    counts = tagged.groupBy("partition_id").agg(F.count(F.lit(1)).alias("rows"))
-    first = (tagged.withColumn("_rn", F.row_number().over(Window.partitionBy("partition_id").orderBy("_pos")))
-             .where(F.col("_rn") <= sample)
-             .groupBy("partition_id").agg(F.sort_array(F.collect_list(F.struct("_pos", "row"))).alias("s")))
-    return counts.join(first, "partition_id", "left").select(
-        "partition_id", "rows", F.transform("s", lambda x: x["row"]).alias("first_rows"))
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # of the row in its partition
+    tagged = df.select(F.spark_partition_id().alias("partition_id"), position.alias("position"),
+                       F.struct(*df.columns).alias("row"))
+    first = F.collect_list(F.when(F.col("position") < sample, F.struct("position", F.to_json("row").alias("json"))))
+    return tagged.groupBy("partition_id").agg(F.count(F.lit(1)).alias("rows"), F.sort_array(first)["json"].alias("first_rows"))
 
 
 def sql_over_views(query: str, **frames: DataFrame) -> DataFrame:
@@ -140,10 +26,3 @@ def sql_over_views(query: str, **frames: DataFrame) -> DataFrame:
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
     return spark.sql(query)
-
-
-def describe_schema(df: DataFrame) -> DataFrame:
-    """A DataFrame's columns as rows of (position from 1, name, type, nullable)."""
-    rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema.fields)]
-    return df.sparkSession.createDataFrame(
-        rows, "position int, name string, type string, nullable boolean")

@@ -15,8 +15,8 @@ from lakeworks.functions.text import contains_term, literal_count, raw_lines, te
 from lakeworks.operators.lines import explode_lines, explode_split, line_offsets, lookup_lines
 from lakeworks.operators.tokens import (approx_top_words as _approx_top_words, distinct_words_per_row, tokenize, word_count,
                                         word_lookup as _word_lookup)
-from lakeworks.session import path_exists, scratch_path
-from lakeworks.sources.tables import read_table
+from lakeworks.session import file_signature, path_exists, scratch_path, stable_scratch_path
+from lakeworks.sources.tables import read_table, table_path
 
 FILE_KEYS = ("file_id",)
 
@@ -71,12 +71,14 @@ def line_lookup(spark: SparkSession, tables_dir: str,
                 index_path: str | None = None) -> DataFrame:
     """Given line numbers of every file, stripped, read through the line index.
 
-    An index stored at ``index_path`` is used as it is; otherwise one is built there first.
+    The index is stored once for each version of the source table, at ``index_path`` if given, and then only read.
     """
-    if index_path and path_exists(spark, f"{index_path}/_SUCCESS"):
+    source = table_path(tables_dir, "text_files")
+    index_path = index_path or stable_scratch_path(spark, "line-index", source, file_signature(spark, source))
+    if path_exists(spark, f"{index_path}/_SUCCESS"):
         index = spark.read.parquet(index_path)
     else:
-        index = build_line_index(spark, _files(spark, tables_dir), index_path or scratch_path(spark, "line-index"))
+        index = build_line_index(spark, _files(spark, tables_dir), index_path)
     return lookup_lines(index, line_numbers, ["file_id"])
 
 

@@ -3,14 +3,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lakeworks.operators.aggregates import top_k_groups
-from lakeworks.operators.frames import describe_schema
 from lakeworks.sinks.files import write_csv
 from lakeworks.streaming.files import ingest_daily_files, jdbc_to_lake, sync_table
 
 
-def test_describe_and_top_k_groups(spark):
+def test_top_k_groups(spark):
     df = spark.createDataFrame([("a", "F"), ("a", "F"), ("b", "F"), (None, "F"), ("c", "M")], "k string, g string")
-    assert [tuple(r) for r in describe_schema(df).collect()] == [(1, "k", "string", True), (2, "g", "string", True)]
     got = [(r["rank"], r.k, r.n) for r in top_k_groups(df, "k", F.col("g") == "F", 2).collect()]
     assert got == [(1, "a", 2), (2, "b", 1)]
 

@@ -1,11 +1,10 @@
-"""Small cases for the row and column operators, including the original primer examples."""
+"""Small cases for the operators."""
 
 from pyspark.sql import functions as F
 
 from lakeworks.operators import aggregates as agg
 from lakeworks.operators import frames
 from lakeworks.operators.tokens import tokenize, word_count, word_lookup
-from lakeworks.sources.files import from_values
 
 
 def values(df, col):
@@ -13,28 +12,26 @@ def values(df, col):
 
 
 def test_primer_cases(spark):
-    nums = from_values(spark, [1, 2, 3, 4, 5], "x int")
-    assert sorted(values(frames.map_values(nums, "y", F.col("x") * 2), "y")) == [2, 4, 6, 8, 10]
-    assert sorted(values(frames.filter_rows(nums, F.pmod("x", F.lit(2)) == 0), "x")) == [2, 4]
+    nums = spark.createDataFrame([1, 2, 3, 4, 5], "int").toDF("x")
     assert agg.sum_values(nums, "x").first()["total"] == 15
     assert agg.count_rows(nums).first()["n"] == 5
-    lines = from_values(spark, ["hello world", "hello Spark"], "value string")
+    lines = spark.createDataFrame(["hello world", "hello Spark"], "string")
     pieces = lines.select(F.explode(F.split("value", " ")).alias("w"))
     assert values(pieces, "w") == ["hello", "world", "hello", "Spark"]
-    pairs = from_values(spark, [("a", 1), ("b", 2), ("a", 3)], "k string, v int")
+    pairs = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, v int")
     assert {r.k: list(r.values) for r in agg.collect_by_key(pairs, "k", "v").collect()} == {"a": [1, 3], "b": [2]}
     assert {r.k: r.total for r in agg.sum_by_key(pairs, "k", "v").collect()} == {"a": 4, "b": 2}
 
 
 def test_empty_inputs(spark):
-    empty = from_values(spark, [], "x int")
+    empty = spark.createDataFrame([], "x int")
     assert agg.count_rows(empty).first()["n"] == 0
     assert agg.sum_values(empty, "x").first()["total"] is None
     assert agg.count_by_column(empty, "x").count() == 0
 
 
 def test_split_and_tokens(spark):
-    df = from_values(spark, [(1, "a  b")], "id int, t string")
+    df = spark.createDataFrame([(1, "a  b")], "id int, t string")
     pieces = df.select(F.explode(F.split("t", " ", -1)).alias("p"))
     assert values(pieces, "p") == ["a", "", "b"]
     assert [r.token for r in tokenize(df, "t", ["id"]).collect()] == ["a", "b"]
@@ -42,34 +39,14 @@ def test_split_and_tokens(spark):
     assert word_lookup(df, "t", "A").count() == 0
 
 
-def test_header_lines_and_fields(spark):
-    # made-up raw lines with the header repeated mid-file
-    lines = from_values(spark, ["id,name,c", "1,Ann,French", "id,name,c", '2,"B, C",French', "3"], "value string")
-    body = frames.drop_header_lines(lines)
-    assert body.count() == 3
-    assert frames.filter_field_equals(body, 2, "French").count() == 1
-    assert {r.field: r.n for r in frames.count_by_field(body, 2).collect()} == {"French": 1, " C\"": 1, None: 1}
-
-
-def test_sort_take_union_and_layout(spark):
-    df = from_values(spark, [("b", 2), ("a", 2), ("c", 5)], "k string, n int")
-    assert [tuple(r) for r in frames.sort_rows(df, ["n"], descending=True).collect()] == [("c", 5), ("a", 2), ("b", 2)]
-    assert [r.k for r in frames.take_rows(df, 2, ["k"]).collect()] == ["a", "b"]
-    u = frames.union_batches([df, df.limit(1)])
-    assert u.count() == 4 and sorted(values(u, "batch_no")) == [1, 1, 1, 2]
-    assert frames.repartition_rows(df, 4).rdd.getNumPartitions() == 4
-    assert frames.coalesce_partitions(frames.repartition_rows(df, 4), 2).rdd.getNumPartitions() <= 2
-    prof = frames.partition_profile(frames.repartition_rows(df, 2), sample=1).collect()
-    assert sum(r.rows for r in prof) == 3 and all(len(r.first_rows) <= 1 for r in prof)
-    with frames.cache_table(df) as cached:
-        assert cached.count() == 3 and agg.count_rows(cached).first()["n"] == 3
-    cols = frames.select_columns_matching(from_values(spark, [(1, 2)], "Home_City int, x int"), "city")
-    assert cols.columns == ["Home_City"]
-    casted = frames.cast_column(df, "n", "string", "n as text")
-    assert dict(casted.dtypes)["n as text"] == "string"
+def test_partition_profile(spark):
+    numbers = spark.range(0, 20, 1, 2)
+    got = {r.partition_id: (r.rows, r.first_rows) for r in frames.partition_profile(numbers, sample=2).collect()}
+    assert got == {0: (10, ['{"id":0}', '{"id":1}']), 1: (10, ['{"id":10}', '{"id":11}'])}
+    assert frames.partition_profile(numbers.where("id < 0")).count() == 0
 
 
 def test_top_k_ranks(spark):
-    df = from_values(spark, [("x", 3), ("y", 3), ("z", 1), (None, 3)], "c string, n int")
+    df = spark.createDataFrame([("x", 3), ("y", 3), ("z", 1), (None, 3)], "c string, n int")
     ranked = agg.top_k(df, [F.col("n").desc(), F.col("c").asc_nulls_last()], 3).collect()
     assert [(r["rank"], r.c) for r in ranked] == [(1, "x"), (2, "y"), (3, None)]

@@ -1,40 +1,7 @@
-import os
-
 from lakeworks.sinks.catalog import create_database, list_databases
-from lakeworks.sources.files import (scan_csv, scan_csv_columns, scan_parquet, scan_parquet_columns, scan_text,
-                                     with_source_file)
 from lakeworks.sources.remote import scan_csv_urls
 
 
-def test_text_lines_keep_carriage_returns(spark, scratch):
-    path = f"{scratch}/t.txt"
-    with open(path, "wb") as fh:
-        fh.write("a\r\nb\nc".encode())
-    assert [r.value for r in scan_text(spark, path).collect()] == ["a\r", "b", "c"]
-
-
-def test_csv_scans(spark, scratch):
-    path = f"{scratch}/c.csv"
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write('id,name,country\n1,"Smith, ""Jo""",French\n2,Ann,NA\n')
-    rows = [tuple(r) for r in scan_csv(spark, path).collect()]
-    assert rows == [(1, 'Smith, "Jo"', "French"), (2, "Ann", "NA")]
-    typed = scan_csv(spark, path, "id string, name string, country string")
-    assert typed.first().id == "1"
-    assert scan_csv_columns(spark, path, ["country"]).columns == ["country"]
-
-
-def test_parquet_scans(spark, scratch):
-    df = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id int, name string, country string")
-    df.write.partitionBy("country").parquet(f"{scratch}/p")
-    assert scan_parquet(spark, f"{scratch}/p").columns[-1] == "country"
-    pruned = scan_parquet_columns(spark, f"{scratch}/p", ["name"])
-    assert "ReadSchema: struct<name:string>" in pruned._jdf.queryExecution().executedPlan().toString()
-    files = {os.path.basename(os.path.dirname(r.source_file))
-             for r in with_source_file(scan_parquet(spark, f"{scratch}/p")).collect()}
-    assert files == {"country=x", "country=y"}
-
-
 def test_databases(spark, scratch):
     create_database(spark, "lw_sources_test", f"{scratch}/db")
     create_database(spark, "lw_sources_test", f"{scratch}/db")

@@ -64,6 +64,13 @@ def test_line_lookup(spark, odd_dir, files, scratch):
     assert none.count() == 0
 
 
+def test_line_lookup_only_reads_a_stored_index(spark, odd_dir, tmp_path):
+    first = texts.line_lookup(spark, odd_dir, index_path=f"{tmp_path}/idx").count()
+    stored = {f.name: f.stat().st_mtime_ns for f in (tmp_path / "idx").iterdir()}
+    assert texts.line_lookup(spark, odd_dir, index_path=f"{tmp_path}/idx").count() == first > 0
+    assert {f.name: f.stat().st_mtime_ns for f in (tmp_path / "idx").iterdir()} == stored
+
+
 def test_profile(spark, odd_dir, files):
     got = {r.file_id: r for r in texts.text_file_profile(spark, odd_dir).collect()}
     for fid, path, content in files:
