@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import format_second
 from lakeworks.operators.aggregates import top_k_per_group
-from lakeworks.session import scratch_path
+from lakeworks.session import scratch_path, stored
 from lakeworks.sinks.files import append_csv, read_csv
 from lakeworks.sources.tables import read_table
 
@@ -21,10 +21,12 @@ SAMPLE_COLUMNS = ("sample_id", "sampled_at", "received_at", "host", "pid", "name
                   "cpu_num", "num_threads", "cpu_per_core", "rss_bytes", "total_bytes")
 # Labels written by the resource monitor, kept verbatim: a Python process
 # reading a large file, an SQL client running a command, and the block
-# note for files that are not on the distributed file system.
+# notes for files that are not on the distributed file system and for
+# those that have no blocks there.
 READING_FILE = "Đang đọc file lớn"
 RUNNING_SQL = "Đang chạy lệnh SQL"
 NO_BLOCKS = "Không áp dụng block"
+BLOCKS_NOT_FOUND = "Không phải HDFS hoặc không thể lấy block"
 NOT_APPLICABLE = "N/A"
 # A command-line item naming the file read contains one of these.
 FILE_MARKERS = (".txt", ".csv", ".log")
@@ -70,12 +72,19 @@ def classify_processes(samples: DataFrame) -> DataFrame:
             .withColumn("file", file))
 
 
-def monitor_log_rows(samples: DataFrame) -> DataFrame:
-    """The monitor's resource log columns for the kept samples."""
+def monitor_log_rows(samples: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The monitor's resource log columns for the kept samples.
+
+    ``blocks`` lists the blocks of files on the distributed file system; a file
+    read from there is logged with the bytes in all its blocks.
+    """
+    sizes = stored(blocks.groupBy("path").agg(F.sum("length").cast("string").alias("block_bytes")), "file-blocks")
     kept = classify_processes(samples)
+    kept = kept.join(sizes, kept["file"] == sizes["path"], "left")
     reader = F.col("kind") == "file_read"
     on_hdfs = F.col("file").contains("hdfs://")
     block = F.when(~reader, F.lit(NOT_APPLICABLE)).when(~on_hdfs, F.lit(NO_BLOCKS))
+    block = block.otherwise(F.coalesce("block_bytes", F.lit(BLOCKS_NOT_FOUND)))
     return kept.select(
         format_second(F.col("sampled_at")).alias("Timestamp"),
         F.col("name").alias("Process_Name"),
@@ -105,7 +114,7 @@ def read_monitor_log(spark: SparkSession, path: str) -> DataFrame:
 def process_monitor_log(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
     """Append the kept samples to the CSV resource log and return the log's rows."""
     log_path = log_path or scratch_path(spark, "monitor-log")
-    append_csv(monitor_log_rows(_samples(spark, tables_dir)), log_path)
+    append_csv(monitor_log_rows(_samples(spark, tables_dir), read_table(spark, tables_dir, "hdfs_blocks")), log_path)
     return read_monitor_log(spark, log_path)
 
 

@@ -49,12 +49,15 @@ def classify(s):
 
 def test_monitor_log(spark, odd_dir, samples, scratch):
     got = processes.process_monitor_log(spark, odd_dir, log_path=f"{scratch}/log").collect()
+    blocks = pd.read_parquet(f"{odd_dir}/hdfs_blocks.parquet").groupby("path")["length"].sum()
     exp = []
     for s in samples:
         kind, file = classify(s)
         if kind is None:
             continue
-        block = "N/A" if kind == "sql" else (None if "hdfs://" in file else "Không áp dụng block")
+        block = "N/A" if kind == "sql" else "Không áp dụng block"
+        if "hdfs://" in file:
+            block = str(blocks[file]) if file in blocks else "Không phải HDFS hoặc không thể lấy block"
         exp.append((s["sampled_at"].strftime("%Y-%m-%d %H:%M:%S"), s["name"],
                     "Đang đọc file lớn" if kind == "read" else "Đang chạy lệnh SQL", s["pid"], s["cpu_num"],
                     s["num_threads"], tuple(s["cpu_per_core"]) if s["cpu_per_core"] is not None else None,
