@@ -2,11 +2,12 @@
 
 Words belong to classes (Brown et al., "Class-Based n-gram Models of Natural Language", 1992).
 A word's chance is that of its class after the class before it, times that of the word within its
-class. Frequent words find their classes by exchange: each moves to where the likelihood of
-class pairs is greatest. Rarer words are classed by their endings.
+class. The most frequent words find their classes by exchange: each moves to where the likelihood of
+class pairs is greatest. Then every other word seen a few times joins the class that its neighbours
+make most likely. Only words seen less often are classed by their endings.
 
 Frequent words are bounded in number by the share of all tokens that they need, so a table of them
-goes to every task. Counts of all other words are joined.
+goes to every task. Counts and classes of all other words are joined.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -63,51 +63,61 @@ def count_words(texts: DataFrame, waiting_words: int = 500_000) -> DataFrame:
 
 
 class Vocabulary(NamedTuple):
-    """Frequent words with their number, and for each number its count and group.
+    """Frequent words with their number and count, the most frequent first.
 
-    The first ``movable`` words, the most frequent, are groups of their own. Then come
-    a group for each ending, and one for the end of a text.
+    Numbers after theirs stand for the end of a text, then for other words by their ending.
     """
 
     numbers: dict[bytes, int]
     counts: np.ndarray
-    groups: np.ndarray
-    movable: int
 
-    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's number (-1 if it isn't frequent), its group, and where the others are."""
-        numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
-        groups, others = self.groups[numbers], np.flatnonzero(numbers < 0)
-        groups[others] = [self.movable + _ending(words[i]) for i in others]
-        return numbers, groups, others
+    def encode(self, words: list[bytes]) -> tuple[list[int], list[bytes]]:
+        """The numbers of a text's words and its end, and the words that aren't frequent."""
+        found, end = list(map(self.numbers.get, words)), len(self.numbers)
+        others = [i for i, n in enumerate(found) if n is None]
+        for i in others:
+            found[i] = end + 1 + _ending(words[i])
+        return [*found, end], [words[i] for i in others]
 
 
-def frequent_words(counts: DataFrame, tokens: int, share: float, movable_share: float) -> Vocabulary:
+def frequent_words(counts: DataFrame, tokens: int, share: float) -> Vocabulary:
     """Words that make up at least ``share`` of all tokens: 1 / share of them at most."""
     rows = counts.where((F.col("n") >= share * tokens) & (F.col("word") != F.lit(END))).toPandas()
     rows = rows.sort_values(["n", "word"], ascending=[False, True])
-    words, n = [bytes(w) for w in rows["word"]], rows["n"].to_numpy(np.int64)
-    movable = int((n >= movable_share * tokens).sum())
-    groups = np.array([i if i < movable else movable + _ending(w) for i, w in enumerate(words)] or [0], np.int64)
-    return Vocabulary({w: i for i, w in enumerate(words)}, n, groups, movable)
+    return Vocabulary({bytes(w): i for i, w in enumerate(rows["word"])}, rows["n"].to_numpy(np.int64))
 
 
-def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each group follows each other group. The table's size is bounded by the number of groups."""
-    size = vocabulary.movable + ENDINGS + 1
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(row, doc_id, numbers, others) of every document, as ``Vocabulary.encode`` gives them."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, row = shared.value, TaskContext.get().partitionId() << 40
+        for batch in batches:
+            texts = [vocabulary.encode(_words(text)) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(row, row + batch.num_rows)), batch.column("doc_id"), pa.array([t[0] for t in texts], pa.list_(pa.int32())),
+                 pa.array([t[1] for t in texts], pa.list_(pa.binary()))], names=["row", "doc_id", "numbers", "others"])
+            row += batch.num_rows
+
+    doc_type = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(encode, f"row long, doc_id {doc_type}, numbers array<int>, others array<binary>")
+
+
+def count_pairs(texts: DataFrame, classes: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one, by the class of each number. The last class is the end of a text."""
+    size = int(classes.max()) + 1
+    shared = texts.sparkSession.sparkContext.broadcast(classes)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, table = shared.value, np.zeros(size * size, np.int64)
+        table = np.zeros(size * size, np.int64)
         for batch in batches:
-            for text in batch.column("text"):
-                groups = words.encode(_words(text))[1]
-                codes = np.append(size - 1, groups) * size + np.append(groups, size - 1)
-                np.add.at(table, codes, 1)
+            path = shared.value[batch.column("numbers").flatten().to_numpy()]
+            table += np.bincount(np.append(size - 1, path[:-1]) * size + path, minlength=size * size) if len(path) else 0
         found = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(table[found])], names=["pair", "n"])
 
-    rows = texts.select("text").mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.select("numbers").mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     table = np.zeros(size * size)
     table[rows["pair"].to_numpy(np.int64)] = rows["n"]
     return table.reshape(size, size)
@@ -153,66 +163,147 @@ def exchange_classes(pairs: np.ndarray, movable: int, classes: int, passes: int
     return own
 
 
-def score_texts(documents: DataFrame, classes: int = 48, share: float = 4e-6, movable_share: float = 5e-4) -> DataFrame:
+def neighbour_classes(texts: DataFrame, classes: np.ndarray, first: int, stop: int) -> DataFrame:
+    """(word, slot, n): how often each class comes before a word (slot = class) or after it (slot = classes + class).
+
+    Words are the numbers from ``first`` to ``stop``.
+    """
+    size = int(classes.max()) + 1
+    shared = texts.sparkSession.sparkContext.broadcast(classes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch.column("numbers").flatten().to_numpy().astype(np.int64)
+            path = np.append(size - 1, shared.value[numbers])
+            at = np.flatnonzero((numbers >= first) & (numbers < stop))
+            word = numbers[at] * (2 * size)
+            found, n = np.unique(np.append(word + path[at], word + size + path[at + 2]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found // (2 * size)), pa.array(found % (2 * size)), pa.array(n)], names=["word", "slot", "n"])
+
+    return texts.select("numbers").mapInArrow(count, "word long, slot long, n long")
+
+
+def neighbour_classes_of_others(texts: DataFrame, classes: np.ndarray, end: int) -> DataFrame:
+    """The same for words that have no number of their own."""
+    size = int(classes.max()) + 1
+    shared = texts.sparkSession.sparkContext.broadcast(classes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch.column("numbers").flatten().to_numpy()
+            path = np.append(size - 1, shared.value[numbers])
+            at = np.flatnonzero(numbers > end)
+            yield pa.RecordBatch.from_arrays([batch.column("others").flatten(), pa.array(path[at]), pa.array(size + path[at + 2])],
+                                             names=["word", "before", "after"])
+
+    rows = texts.select("numbers", "others").mapInArrow(count, "word binary, before long, after long")
+    return rows.select("word", F.explode(F.array("before", "after")).alias("slot"), F.lit(1).cast("long").alias("n"))
+
+
+def likeliest_classes(neighbours: DataFrame, pairs: np.ndarray, classes: int) -> DataFrame:
+    """(word, class): the one of the first ``classes`` classes in which a word's neighbours are most likely."""
+    size, table = len(pairs), pairs + 0.1
+    before, after = np.log(table / table.sum(axis=0)), np.log(table / table.sum(axis=1, keepdims=True)).T
+    gains = np.concatenate([before, after])[:, :classes]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = batch.column("seen")
+            slots, owner = seen.flatten(), np.repeat(np.arange(batch.num_rows), seen.value_lengths().to_numpy())
+            counts = np.bincount(owner * 2 * size + slots.field("slot").to_numpy(), slots.field("n").to_numpy(), batch.num_rows * 2 * size)
+            best = (counts.reshape(-1, 2 * size) @ gains).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(best)], names=["word", "class"])
+
+    summed = neighbours.groupBy("word", "slot").agg(F.sum("n").alias("n"))
+    rows = summed.groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("seen"))
+    return rows.mapInArrow(choose, f"word {neighbours.schema['word'].dataType.simpleString()}, class long")
+
+
+def score_texts(documents: DataFrame, classes: int = 48, share: float = 4e-6, movable_share: float = 5e-4, min_count: int = 5,
+                rounds: int = 3) -> DataFrame:
     """Every document with the log10 probability of its text.
 
     Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score. Tokens are words and one end.
     ``base_score`` takes each word by its own frequency, plus one; ``score`` is the class model's. A class pair gets
     a tenth more than it was seen, a word in its class one more, and each class has room for one unseen word. A NULL or
     empty text is an end alone. Documents without an id are trained on.
+
+    Words with ``movable_share`` of all tokens exchange classes. Others seen ``min_count`` times join them by their
+    neighbours; those with ``share`` of all tokens choose anew in each of the ``rounds``.
     """
     spark = documents.sparkSession
-    training = documents.where(~held_out(F.col("doc_id")))
-    counts = stored(count_words(training), "word-counts")
+    counts = stored(count_words(documents.where(~held_out(F.col("doc_id")))), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    vocabulary = frequent_words(counts, tokens, share, movable_share)
-    pairs = count_pairs(training, vocabulary)
-    own = exchange_classes(pairs, vocabulary.movable, classes)
-    size = own.max() + 1
-    member = np.eye(size)[own]
-    table = member.T @ pairs @ member + 0.1
+    vocabulary = frequent_words(counts, tokens, share)
+    end = len(vocabulary.numbers)
+    movable, clustered = (int((vocabulary.counts >= n).sum()) for n in (movable_share * tokens, min_count))
+    clustered = max(movable, clustered)
+    texts = stored(encode_texts(documents, vocabulary), "text-numbers")
+    training = texts.where(~held_out(F.col("doc_id")))
+
+    endings = np.array([_ending(w) for w in vocabulary.numbers], np.int64)
+    groups = np.concatenate([np.arange(movable), movable + endings[movable:], [movable + ENDINGS], movable + np.arange(ENDINGS)])
+    own = exchange_classes(count_pairs(training, groups), movable, classes)[groups]
+    size = int(own.max()) + 1
+    for _ in range(rounds if clustered > movable else 0):
+        chosen = likeliest_classes(neighbour_classes(training, own, movable, clustered), count_pairs(training, own), classes).toPandas()
+        own = own.copy()
+        own[chosen["word"].to_numpy(np.int64)] = chosen["class"]
+    others = counts.where((F.col("n") < share * tokens) & (F.col("word") != F.lit(END)))
+    seen = neighbour_classes_of_others(training, own, end).join(others.where(F.col("n") >= min_count).select("word"), "word", "left_semi")
+    chosen = likeliest_classes(seen, count_pairs(training, own), classes)
+    ending = classes + F.crc32(F.substring("word", -2, 2)) % ENDINGS
+    others = stored(others.join(chosen, "word", "left").withColumn("class", F.coalesce("class", ending)), "other-words")
+
+    # No word without a number has many rows, so none makes a task large.
+    found = (texts.select("row", F.posexplode("others").alias("at", "word")).join(others, "word").groupBy("row")
+             .agg(F.collect_list(F.struct("at", "class", "n")).alias("found")))
+    model = spark.sparkContext.broadcast((own, np.append(np.log10(vocabulary.counts + 1.0), np.zeros(ENDINGS + 1))))
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, logs = model.value
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            numbers, lengths = batch.column("numbers").flatten().to_numpy(), batch.column("numbers").value_lengths().to_numpy()
+            found, hits = batch.column("found").flatten(), batch.column("found").value_lengths().to_numpy()
+            path, starts, unnumbered = own[numbers], np.cumsum(lengths) - lengths, numbers > end
+            before = np.append(0, np.cumsum(unnumbered))[starts]
+            path[np.flatnonzero(unnumbered)[np.repeat(before, hits) + found.field("at").to_numpy()]] = found.field("class").to_numpy()
+            more = np.bincount(np.repeat(np.arange(len(hits)), hits), np.log10(found.field("n").to_numpy() + 1.0), len(hits))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(np.append(starts, len(path)), pa.int32()), pa.array(path, pa.int32())),
+                 pa.array(np.add.reduceat((numbers < end).astype(np.int64), starts) + hits), pa.array(np.add.reduceat(logs[numbers], starts) + more)],
+                names=["doc_id", "numbers", "known", "logs"])
+
+    doc_type = documents.schema["doc_id"].dataType.simpleString()
+    none = F.array().cast("array<struct<at:int,class:bigint,n:bigint>>")
+    paths = texts.drop("others").join(found, "row", "left").select("doc_id", "numbers", F.coalesce("found", none).alias("found"))
+    paths = stored(paths.mapInArrow(classify, f"doc_id {doc_type}, numbers array<int>, known long, logs double"), "text-classes")
+
+    table = count_pairs(paths.where(~held_out(F.col("doc_id"))), np.arange(size)) + 0.1
     follows = np.log10(table / table.sum(axis=1, keepdims=True))
     # Tokens of each class, and how many different words they are.
-    total = table.sum(axis=0) - 0.1 * size
-    kinds = np.bincount(own[:vocabulary.movable], minlength=size)
-    endings = counts.where(F.col("n") < movable_share * tokens).select(
-        (F.crc32(F.substring("word", -2, 2)) % ENDINGS).alias("ending")).groupBy("ending").count().collect()
-    for ending, n in endings:
-        kinds[own[vocabulary.movable + ending]] += n
-    room = np.log10(total + kinds + 1)
-    model = spark.sparkContext.broadcast((vocabulary, own, follows, room, np.log10(vocabulary.counts + 1.0)))
+    kinds = np.bincount(own[:end], minlength=size)
+    for one, n in others.groupBy("class").count().collect():
+        kinds[one] += n
+    room = np.log10(table.sum(axis=0) - 0.1 * size + kinds + 1)
+    room[-1] = 0
+    chances = spark.sparkContext.broadcast(follows - room)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, own, follows, room, logs = model.value
-        end, row = own[-1], TaskContext.get().partitionId() << 40
         for batch in batches:
-            lengths, known, sums, scores, rare = [], [], [], [], []
-            for text in batch.column("text"):
-                words = _words(text)
-                numbers, groups, others = vocabulary.encode(words)
-                path = own[groups]
-                lengths.append(len(words) + 1)
-                known.append(len(words) - len(others))
-                sums.append(float(logs[numbers[numbers >= 0]].sum()))
-                scores.append(float(follows[np.append(end, path), np.append(path, end)].sum() - room[path].sum()))
-                rare.append([words[i] for i in others])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + batch.num_rows)), batch.column("doc_id"), pa.array(lengths, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(sums, pa.float64()), pa.array(scores, pa.float64()), pa.array(rare, pa.list_(pa.binary()))],
-                names=["row", "doc_id", "n_tokens", "known", "logs", "path", "rare"])
-            row += batch.num_rows
-
-    doc_type = documents.schema["doc_id"].dataType.simpleString()
-    rows = stored(documents.select("doc_id", "text").mapInArrow(
-        score, f"row long, doc_id {doc_type}, n_tokens long, known long, logs double, path double, rare array<binary>"), "text-scores")
-    # Words too rare for the shared table. None has many rows, so none makes a task large.
-    found = (rows.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row")
-             .agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs")))
+            if not batch.num_rows:
+                continue
+            path, lengths = batch.column("numbers").flatten().to_numpy(), batch.column("numbers").value_lengths().to_numpy()
+            sums = np.add.reduceat(chances.value[np.append(size - 1, path[:-1]), path], np.cumsum(lengths) - lengths)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths, pa.int64()), batch.column("known"), batch.column("logs"),
+                                              pa.array(sums)], names=["doc_id", "n_tokens", "known", "logs", "path"])
+
+    result = paths.mapInArrow(score, f"doc_id {doc_type}, n_tokens long, known long, logs double, path double")
     ends = counts.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    result = rows.drop("rare").join(found, "row", "left")
-    logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
     return result.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens",
-        (F.col("known") + F.coalesce("more", F.lit(0)) + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (logs + math.log10(ends + 1) - F.col("n_tokens") * math.log10(tokens + distinct + 1)).alias("base_score"),
-        (logs + F.col("path")).alias("score"))
+        (F.col("known") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") + math.log10(ends + 1) - F.col("n_tokens") * math.log10(tokens + distinct + 1)).alias("base_score"),
+        (F.col("logs") + F.col("path")).alias("score"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeworks.llm.language_model import exchange_classes, score_texts
+from lakeworks.llm.language_model import exchange_classes, likeliest_classes, score_texts
 from tests.llm.rows import SCHEMA, make_documents, odd_texts, whitespace_words
 
 
@@ -46,5 +46,22 @@ def test_exchange_finds_alternating_classes():
     assert len(set(own[:4])) == len(set(own[4:8])) == 1 and own[0] != own[4]
 
 
+def test_words_join_the_class_of_their_neighbours(spark):
+    """Classes 0 and 1 alternate. Word a stands among class 1, as class 0 does, and word b among class 0."""
+    neighbours = spark.createDataFrame([("a", 1, 3), ("a", 4, 3), ("b", 0, 2), ("b", 3, 2)], "word string, slot long, n long")
+    pairs = np.array([[0, 50, 1], [50, 0, 1], [1, 1, 0]])
+    assert dict(map(tuple, likeliest_classes(neighbours, pairs, 2).collect())) == {"a": 0, "b": 1}
+
+
+@pytest.mark.parametrize("share", [4e-6, 0.01])
+def test_rare_words_are_classed_by_neighbours(spark, share):
+    """Made-up texts in which rare words with one ending stand where a frequent word does: between 'left' and 'up', or 'right' and 'down'."""
+    sides = [("left", "up", "alpha"), ("right", "down", "beta")]
+    texts = [f"{before} {often} {after} {before} {often}{i % 40}xx {after} " * 5 for i in range(400) for before, after, often in sides]
+    documents = make_documents(spark, texts)
+    joined, apart = (score_texts(documents, classes=8, share=share, movable_share=0.05, min_count=n).agg(F.sum("score")).first()[0] for n in (5, 10**9))
+    assert joined > apart + 100
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], SCHEMA)).count() == 0
