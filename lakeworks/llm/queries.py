@@ -12,8 +12,10 @@ from lakeworks.llm.mixing import mix_sources
 from lakeworks.llm.quality_classifier import classify_quality
 from lakeworks.llm.quality_rules import judge_documents
 from lakeworks.llm.simhash import near_duplicates
+from lakeworks.llm.token_alignment import link_tokens
 from lakeworks.llm.token_counts import count_tokens
 from lakeworks.llm.token_files import read_token_files, write_token_files
+from lakeworks.llm.toxicity import find_toxic
 from lakeworks.llm.word_passages import remove_repeated_passages
 from lakeworks.session import scratch_path
 from lakeworks.sources.tables import read_table
@@ -80,3 +82,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words in passages of 50 words that an earlier document has, and a digest of the rest."""
     found = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: tokens of two tokenizers, how they group and link, and how common its links are in the corpus."""
+    documents, _ = link_tokens(read_table(spark, tables_dir, "documents"))
+    return documents.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, whether its label was kept from training, and where its toxic words are."""
+    return find_toxic(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
