@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from lakeworks.plans.citizen_lake import upsert_citizen_lines
 from lakeworks.plans.citizen_records import citizen_records
 from lakeworks.plans.orders import current_orders, load_order_extract
-from lakeworks.session import path_exists, scratch_path
-from lakeworks.sinks.files import write_parquet_partitioned
+from lakeworks.session import path_exists, scratch_path, stored
+from lakeworks.sinks.files import replace_partitions
 from lakeworks.sources.tables import read_table, table_path
 from lakeworks.streaming.citizens import ingest_citizen_stream
 
@@ -42,31 +42,21 @@ def population_report(lines: DataFrame, top: int = 10) -> DataFrame:
                          F.when((rank <= top) & (F.col("females") > 0), rank).cast("int").alias("female_rank"))
 
 
-def _publish(rows: DataFrame, table: str, load_date: dt.date | None) -> None:
-    """Replace the days present, or the given day's partition, even by nothing."""
-    if load_date is None:
-        write_parquet_partitioned(rows, table, ["load_date"], dynamic=True)
-    else:
-        rows.drop("load_date").write.mode("overwrite").parquet(f"{table}/load_date={load_date}")
-
-
 def publish_population(spark: SparkSession, lines: DataFrame, warehouse: str,
                        load_date: dt.date | None = None) -> None:
-    """Publish the population and top-female tables, replacing the days present.
+    """Publish the population and top-female tables, replacing every landed day, even by nothing.
 
     With ``load_date`` only that day is read and replaced.
     """
-    if load_date is not None:
-        lines = lines.where(F.col("load_date") == F.lit(load_date))
-    report = population_report(lines)
-    report.cache()
-    try:
-        _publish(report, f"{warehouse}/{POPULATION_TABLE}", load_date)
-        top = report.where(F.col("female_rank").isNotNull()).select(
-            "load_date", F.col("female_rank").alias("rank"), "country", "females")
-        _publish(top, f"{warehouse}/{TOP_FEMALE_TABLE}", load_date)
-    finally:
-        report.unpersist()
+    if load_date is None:
+        days = [tuple(r) for r in lines.select("load_date").distinct().collect()]  # one for each day
+    else:
+        lines, days = lines.where(F.col("load_date") == F.lit(load_date)), [(load_date,)]
+    report = stored(population_report(lines), "population-report")
+    replace_partitions(report, f"{warehouse}/{POPULATION_TABLE}", ["load_date"], days)
+    top = report.where(F.col("female_rank").isNotNull()).select(
+        "load_date", F.col("female_rank").alias("rank"), "country", "females")
+    replace_partitions(top, f"{warehouse}/{TOP_FEMALE_TABLE}", ["load_date"], days)
 
 
 def read_population(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,20 @@ def write_parquet_partitioned(df: DataFrame, path: str, by: Sequence[str],
     writer.parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, by: Sequence[str], partitions: Iterable[tuple]) -> None:
+    """Replace the given partitions by what ``rows`` holds of them, even by nothing.
+
+    Spark's dynamic overwrite alone leaves a partition without new rows as it was. ``by`` are date or integer columns, and
+    each of ``partitions`` has their values. ``rows`` is read several times, so it should be stored.
+    """
+    filled = {tuple(r) for r in rows.select(*by).distinct().collect()}  # a row for each partition
+    write_parquet_partitioned(rows, path, by, dynamic=True)
+    nothing = rows.drop(*by).limit(0)
+    for values in set(partitions) - filled:
+        folder = "/".join(f"{name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for name, value in zip(by, values))
+        nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def csv_to_parquet_once(spark: SparkSession, df: DataFrame, target: str,
                         partition_by: Sequence[str] = (), refresh: bool = False) -> bool:
     """Write ``df`` as Parquet at ``target`` unless a complete copy is already there.

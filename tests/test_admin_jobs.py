@@ -33,6 +33,20 @@ def test_daily_report_rerun_keeps_one_copy(spark, small_dir, scratch):
     assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 10
 
 
+def test_publishing_replaces_days_without_rows(spark, scratch):
+    day = dt.date(2026, 6, 1)
+    line = lambda gender: f"100000000001,Ada L,1990-01-01,{gender},France,Paris,,,2026-06-01 00:00:00"  # a made-up citizen
+    publish = lambda value: daily_jobs.publish_population(
+        spark, spark.createDataFrame([("f", 1, day, value)], "file_name string, line_no long, load_date date, value string"), scratch)
+    top = lambda: spark.read.schema("rank int, country string, load_date date").parquet(f"{scratch}/{daily_jobs.TOP_FEMALE_TABLE}").count()
+    publish(line("Female"))
+    assert (read_population(spark, scratch).count(), top()) == (1, 1)
+    publish(line("Male"))
+    assert (read_population(spark, scratch).count(), top()) == (1, 0)
+    publish("not a data line")
+    assert (read_population(spark, scratch).count(), top()) == (0, 0)
+
+
 def test_daily_report_ranks(spark, odd_dir, scratch):
     import collections
     import pandas as pd
