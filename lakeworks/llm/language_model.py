@@ -93,7 +93,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, row = shared.value, TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in (whole.slice(start, 500) for whole in batches for start in range(0, whole.num_rows, 500)):
             texts = [vocabulary.encode(_words(text)) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + batch.num_rows)), batch.column("doc_id"), pa.array([t[0] for t in texts], pa.list_(pa.int32())),
@@ -104,6 +104,16 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(encode, f"row long, doc_id {doc_type}, numbers array<int>, others array<binary>")
 
 
+def _slices(batches: Iterator[pa.RecordBatch], words: int = 250_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about so many words, so that arrays over a batch stay small. A longer text is a batch of its own."""
+    for batch in batches:
+        ends, start = np.cumsum(batch.column("numbers").value_lengths().to_numpy()), 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + words)))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def count_pairs(texts: DataFrame, classes: np.ndarray) -> np.ndarray:
     """How often each class follows each other one, by the class of each number. The last class is the end of a text."""
     size = int(classes.max()) + 1
@@ -111,7 +121,7 @@ def count_pairs(texts: DataFrame, classes: np.ndarray) -> np.ndarray:
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(size * size, np.int64)
-        for batch in batches:
+        for batch in _slices(batches):
             path = shared.value[batch.column("numbers").flatten().to_numpy()]
             table += np.bincount(np.append(size - 1, path[:-1]) * size + path, minlength=size * size) if len(path) else 0
         found = np.flatnonzero(table)
@@ -126,7 +136,8 @@ def count_pairs(texts: DataFrame, classes: np.ndarray) -> np.ndarray:
 def exchange_classes(pairs: np.ndarray, movable: int, classes: int, passes: int = 10) -> np.ndarray:
     """The class of each group: the first ``movable`` move among ``classes`` classes, each other one keeps its own.
 
-    A group moves to the class that gives the training texts the greatest likelihood. Ends when nothing moves.
+    A group moves to the class that gives the training texts the greatest likelihood. Ends when nothing moves, or after ``passes``
+    over all groups; by then hardly any moves.
     """
     part = lambda x: x * np.log(np.maximum(x, 1))
     own = np.append(np.arange(movable) % classes, classes + np.arange(len(pairs) - movable))
@@ -163,41 +174,52 @@ def exchange_classes(pairs: np.ndarray, movable: int, classes: int, passes: int
     return own
 
 
-def neighbour_classes(texts: DataFrame, classes: np.ndarray, first: int, stop: int) -> DataFrame:
-    """(word, slot, n): how often each class comes before a word (slot = class) or after it (slot = classes + class).
+def neighbour_classes(texts: DataFrame, classes: np.ndarray, first: int, stop: int) -> tuple[DataFrame, np.ndarray]:
+    """The table of ``count_pairs``, and (word, slot, n): how often each class comes before a word (slot = class) or after it (slot = classes + class).
 
-    Words are the numbers from ``first`` to ``stop``.
+    Words are the numbers from ``first`` to ``stop``. One pass over the texts counts both; class pairs travel as words below 0.
     """
     size = int(classes.max()) + 1
     shared = texts.sparkSession.sparkContext.broadcast(classes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = batch.column("numbers").flatten().to_numpy().astype(np.int64)
+        # A row for each class, then one for each word: bounded by the number of numbered words.
+        table = np.zeros((size + stop - first) * 2 * size, np.int32)
+        for batch in _slices(batches):
+            numbers = batch.column("numbers").flatten().to_numpy()
             path = np.append(size - 1, shared.value[numbers])
             at = np.flatnonzero((numbers >= first) & (numbers < stop))
-            word = numbers[at] * (2 * size)
-            found, n = np.unique(np.append(word + path[at], word + size + path[at + 2]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found // (2 * size)), pa.array(found % (2 * size)), pa.array(n)], names=["word", "slot", "n"])
+            word = (numbers[at].astype(np.int64) - first + size) * (2 * size)
+            found, n = np.unique(np.concatenate([path[:-1] * (2 * size) + path[1:], word + path[at], word + size + path[at + 2]]), return_counts=True)
+            table[found] += n.astype(np.int32)
+        found = np.flatnonzero(table)
+        word = found // (2 * size) - size
+        yield pa.RecordBatch.from_arrays([pa.array(np.where(word < 0, word, word + first)), pa.array(found % (2 * size)), pa.array(table[found].astype(np.int64))],
+                                         names=["word", "slot", "n"])
 
-    return texts.select("numbers").mapInArrow(count, "word long, slot long, n long")
+    counts = texts.select("numbers").mapInArrow(count, "word long, slot long, n long").groupBy("word", "slot").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "neighbour-classes")  # as many words as have a number, at most, times two for each class
+    rows, table = counts.where("word < 0").toPandas(), np.zeros((size, size))
+    table[rows["word"].to_numpy(np.int64) + size, rows["slot"].to_numpy(np.int64)] = rows["n"]
+    return counts.where("word >= 0"), table
 
 
-def neighbour_classes_of_others(texts: DataFrame, classes: np.ndarray, end: int) -> DataFrame:
-    """The same for words that have no number of their own."""
+def rare_words(texts: DataFrame, classes: np.ndarray, end: int) -> DataFrame:
+    """(row, trains, at, word, before, after): each occurrence of a word without a number, with the classes on either side, as slots."""
     size = int(classes.max()) + 1
     shared = texts.sparkSession.sparkContext.broadcast(classes)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = batch.column("numbers").flatten().to_numpy()
-            path = np.append(size - 1, shared.value[numbers])
-            at = np.flatnonzero(numbers > end)
-            yield pa.RecordBatch.from_arrays([batch.column("others").flatten(), pa.array(path[at]), pa.array(size + path[at + 2])],
-                                             names=["word", "before", "after"])
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            numbers, lengths = batch.column("numbers").flatten().to_numpy(), batch.column("numbers").value_lengths().to_numpy()
+            path, at = np.append(size - 1, shared.value[numbers]), np.flatnonzero(numbers > end)
+            row = np.repeat(np.arange(len(lengths)), lengths)[at]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row").take(pa.array(row)), batch.column("trains").take(pa.array(row)), pa.array(at - (np.cumsum(lengths) - lengths)[row], pa.int32()), batch.column("others").flatten(),
+                 pa.array(path[at], pa.int16()), pa.array(size + path[at + 2], pa.int16())], names=["row", "trains", "at", "word", "before", "after"])
 
-    rows = texts.select("numbers", "others").mapInArrow(count, "word binary, before long, after long")
-    return rows.select("word", F.explode(F.array("before", "after")).alias("slot"), F.lit(1).cast("long").alias("n"))
+    rows = texts.select("row", (~held_out(F.col("doc_id"))).alias("trains"), "numbers", "others")
+    return rows.mapInArrow(find, "row long, trains boolean, at int, word binary, before short, after short")
 
 
 def likeliest_classes(neighbours: DataFrame, pairs: np.ndarray, classes: int) -> DataFrame:
@@ -246,55 +268,66 @@ def score_texts(documents: DataFrame, classes: int = 48, share: float = 4e-6, mo
     own = exchange_classes(count_pairs(training, groups), movable, classes)[groups]
     size = int(own.max()) + 1
     for _ in range(rounds if clustered > movable else 0):
-        chosen = likeliest_classes(neighbour_classes(training, own, movable, clustered), count_pairs(training, own), classes).toPandas()
+        chosen = likeliest_classes(*neighbour_classes(training, own, movable, clustered), classes).toPandas()
         own = own.copy()
         own[chosen["word"].to_numpy(np.int64)] = chosen["class"]
-    others = counts.where((F.col("n") < share * tokens) & (F.col("word") != F.lit(END)))
-    seen = neighbour_classes_of_others(training, own, end).join(others.where(F.col("n") >= min_count).select("word"), "word", "left_semi")
-    chosen = likeliest_classes(seen, count_pairs(training, own), classes)
-    ending = classes + F.crc32(F.substring("word", -2, 2)) % ENDINGS
-    others = stored(others.join(chosen, "word", "left").withColumn("class", F.coalesce("class", ending)), "other-words")
 
-    # No word without a number has many rows, so none makes a task large.
-    found = (texts.select("row", F.posexplode("others").alias("at", "word")).join(others, "word").groupBy("row")
-             .agg(F.collect_list(F.struct("at", "class", "n")).alias("found")))
-    model = spark.sparkContext.broadcast((own, np.append(np.log10(vocabulary.counts + 1.0), np.zeros(ENDINGS + 1))))
+    # Every occurrence of another word meets the word's count once; only words that are to be classed by their neighbours stay by name.
+    others = counts.where((F.col("n") < share * tokens) & (F.col("word") != F.lit(END)))
+    ending, classed = classes + F.crc32(F.substring("word", -2, 2)) % ENDINGS, F.col("n") >= min_count
+    found = stored(rare_words(texts, own, end).join(others, "word").select(
+        "row", "n", *(F.when(classed, F.col(c)).alias(c) for c in ("word", "at", "trains", "before", "after"))), "rare-words")
+    seen = found.where(F.col("word").isNotNull() & F.col("trains")).select("word", F.explode(F.array("before", "after")).alias("slot"), F.lit(1).alias("n"))
+    chosen = stored(likeliest_classes(seen, count_pairs(training, own), classes), "word-classes")
+    named = found.where(F.col("word").isNotNull()).join(chosen, "word").select("row", F.struct("at", F.col("class").cast("short").alias("class")).alias("place"), "n")
+    # Words classed by their endings have that class already, so of them only a text's sums travel.
+    found = found.where(F.col("word").isNull()).select("row", F.lit(None).cast("struct<at:int,class:smallint>").alias("place"), "n").unionByName(named)
+    found = found.groupBy("row").agg(F.collect_list("place").alias("places"), F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
+    model = spark.sparkContext.broadcast((own.astype(np.int16), np.append(np.log10(vocabulary.counts + 1.0), np.zeros(ENDINGS + 1))))
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The classes of texts, in which other words have those of their endings, and what their numbered words add up to."""
         own, logs = model.value
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches):
             numbers, lengths = batch.column("numbers").flatten().to_numpy(), batch.column("numbers").value_lengths().to_numpy()
-            found, hits = batch.column("found").flatten(), batch.column("found").value_lengths().to_numpy()
-            path, starts, unnumbered = own[numbers], np.cumsum(lengths) - lengths, numbers > end
-            before = np.append(0, np.cumsum(unnumbered))[starts]
-            path[np.flatnonzero(unnumbered)[np.repeat(before, hits) + found.field("at").to_numpy()]] = found.field("class").to_numpy()
-            more = np.bincount(np.repeat(np.arange(len(hits)), hits), np.log10(found.field("n").to_numpy() + 1.0), len(hits))
+            starts = np.cumsum(lengths) - lengths
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(np.append(starts, len(path)), pa.int32()), pa.array(path, pa.int32())),
-                 pa.array(np.add.reduceat((numbers < end).astype(np.int64), starts) + hits), pa.array(np.add.reduceat(logs[numbers], starts) + more)],
-                names=["doc_id", "numbers", "known", "logs"])
+                [batch.column("row"), batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(np.append(starts, len(numbers)), pa.int32()), pa.array(own[numbers])),
+                 pa.array(np.add.reduceat((numbers < end).astype(np.int64), starts)), pa.array(np.add.reduceat(logs[numbers], starts))],
+                names=["row", "doc_id", "numbers", "known", "logs"])
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The same with the classes of other words that have one of their own."""
+        for batch in _slices(batches):
+            path, lengths = batch.column("numbers").flatten().to_numpy().copy(), batch.column("numbers").value_lengths().to_numpy()
+            places, starts = batch.column("places").flatten(), np.cumsum(lengths) - lengths
+            owner = np.repeat(starts, batch.column("places").value_lengths().to_numpy())
+            path[owner + places.field("at").to_numpy()] = places.field("class").to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(np.append(starts, len(path)), pa.int32()), pa.array(path)),
+                 batch.column("known"), batch.column("logs")], names=["doc_id", "numbers", "known", "logs"])
 
     doc_type = documents.schema["doc_id"].dataType.simpleString()
-    none = F.array().cast("array<struct<at:int,class:bigint,n:bigint>>")
-    paths = texts.drop("others").join(found, "row", "left").select("doc_id", "numbers", F.coalesce("found", none).alias("found"))
-    paths = stored(paths.mapInArrow(classify, f"doc_id {doc_type}, numbers array<int>, known long, logs double"), "text-classes")
+    columns = f"doc_id {doc_type}, numbers array<short>, known long, logs double"
+    none = F.array().cast("array<struct<at:int,class:smallint>>")
+    paths = texts.select("row", "doc_id", "numbers").mapInArrow(classify, f"row long, {columns}").join(found, "row", "left")
+    paths = paths.select("doc_id", "numbers", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("known"),
+                         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0))).alias("logs"), F.coalesce("places", none).alias("places"))
+    paths = stored(paths.mapInArrow(complete, columns), "text-classes")
 
     table = count_pairs(paths.where(~held_out(F.col("doc_id"))), np.arange(size)) + 0.1
     follows = np.log10(table / table.sum(axis=1, keepdims=True))
     # Tokens of each class, and how many different words they are.
     kinds = np.bincount(own[:end], minlength=size)
-    for one, n in others.groupBy("class").count().collect():
+    kinds_of_others = others.where(~classed).select(ending.alias("class")).unionByName(chosen.select("class")).groupBy("class").count()
+    for one, n in kinds_of_others.collect():
         kinds[one] += n
     room = np.log10(table.sum(axis=0) - 0.1 * size + kinds + 1)
     room[-1] = 0
     chances = spark.sparkContext.broadcast(follows - room)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches):
             path, lengths = batch.column("numbers").flatten().to_numpy(), batch.column("numbers").value_lengths().to_numpy()
             sums = np.add.reduceat(chances.value[np.append(size - 1, path[:-1]), path], np.cumsum(lengths) - lengths)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths, pa.int64()), batch.column("known"), batch.column("logs"),
