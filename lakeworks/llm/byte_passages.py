@@ -10,9 +10,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakeworks.llm.repeats import Bytes, covered, repeated_spans, with_spans
+from lakeworks.llm.repeats import Bytes, covered, repeated_rows, repeated_spans, with_spans
 from lakeworks.llm.suffixes import equal_windows
+from lakeworks.llm.text import document_key, join_documents
 
 
 def remove_repeated_bytes(documents: DataFrame, window_bytes: int = 400, mer_bytes: int = 64,
@@ -26,6 +28,10 @@ def remove_repeated_bytes(documents: DataFrame, window_bytes: int = 400, mer_byt
     """
     spans = repeated_spans(documents, Bytes, window_bytes, mer_bytes, after_first_document=False,
                            large_bucket=large_bucket, together_bytes=together_bytes, compare_windows=equal_windows)
+    # A row that is repeated as a whole has all of its strings elsewhere.
+    long = documents.where(F.octet_length("text") >= window_bytes)
+    whole = join_documents(long.select(*document_key(long), F.octet_length("text").cast("long").alias("stop")), repeated_rows(long), "left_semi").distinct()
+    spans = spans.unionByName(whole.select("doc_id", "text_hash", F.array(F.struct(F.lit(0).cast("long").alias("start"), "stop")).alias("spans")))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

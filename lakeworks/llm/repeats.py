@@ -81,8 +81,8 @@ class Bytes:
     numbers = split
 
     @staticmethod
-    def hashes(symbols: np.ndarray) -> np.ndarray:
-        return symbol_hashes(symbols)
+    def hashes(symbols: np.ndarray, seed: int = 1) -> np.ndarray:
+        return symbol_hashes(symbols, seed)
 
     @staticmethod
     def pack(symbols: np.ndarray) -> bytes:
@@ -104,14 +104,14 @@ class Words:
         return pa.array(text.split(), pa.binary()).dictionary_encode().indices.to_numpy()
 
     @staticmethod
-    def hashes(words: list[bytes]) -> np.ndarray:
+    def hashes(words: list[bytes], seed: int = 1) -> np.ndarray:
         """A hash of each word's bytes: sums of bytes by powers of an odd number."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         if not len(words):
             return np.zeros(0, np.uint64)
         first = np.cumsum(lengths) - lengths
         powers = np.cumprod(np.full(lengths.max(), MIX[0]))
-        values = Bytes.hashes(np.frombuffer(b"".join(words), np.uint8)) * powers[np.arange(lengths.sum()) - np.repeat(first, lengths)]
+        values = Bytes.hashes(np.frombuffer(b"".join(words), np.uint8), seed) * powers[np.arange(lengths.sum()) - np.repeat(first, lengths)]
         return np.add.reduceat(values, first)
 
     @staticmethod
@@ -143,18 +143,31 @@ def equal_windows(numbers: np.ndarray, first: np.ndarray, windows: np.ndarray, m
             return order, same
 
 
+def repeated_rows(documents: DataFrame) -> DataFrame:
+    """(doc_id, text_hash) of rows that agree in both with another row. No text is moved."""
+    return documents.select(*document_key(documents)).groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+
+
+def each_text_once(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, text) of every document, ``repeated`` rows once. Only these are shuffled."""
+    texts = join_documents(documents.select(*document_key(documents), "text"), repeated.withColumn("repeated", F.lit(True)))
+    again = texts.where("repeated").groupBy("doc_id", "text_hash").agg(F.any_value("text").alias("text"))
+    return texts.where("repeated IS NULL").drop("repeated").unionByName(again)
+
+
 def repeated_spans(documents: DataFrame, kind: type, window: int, mer: int, after_first_document: bool,
                    large_bucket: int, together_bytes: int, compare_windows: Callable = equal_windows) -> DataFrame:
     """(doc_id, text_hash, spans): symbols covered by windows that repeat, as arrays of start and stop.
 
     With ``after_first_document`` a window counts as repeated only in documents with a greater id than the smallest that has it
     (a NULL id neither precedes nor follows); otherwise wherever it occurs, if it occurs twice. Spans may overlap. Rows that agree in id
-    and text have the same spans, listed for each. A bucket of over ``large_bucket`` pieces isn't gathered; small buckets are
+    and text count as one, so their windows don't repeat each other. A bucket of over ``large_bucket`` pieces isn't gathered; small buckets are
     compared together, about ``together_bytes`` at a time. ``compare_windows`` finds equal windows in a bucket, as ``equal_windows`` does.
     """
     doc_type = documents.schema["doc_id"].dataType.simpleString()
     key = f"doc_id {doc_type}, text_hash long"
-    texts = documents.select(*document_key(documents), "text").where(F.octet_length("text") >= window)
+    documents = documents.where(F.octet_length("text") >= window)
+    texts = each_text_once(documents, stored(repeated_rows(documents), "repeated-rows"))
     if after_first_document:
         texts = texts.where(F.col("doc_id").isNotNull())
 
@@ -248,15 +261,15 @@ def repeated_spans(documents: DataFrame, kind: type, window: int, mer: int, afte
             yield compare(pa.Table.from_batches(waiting))
 
     def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each window of a piece by itself, as a hash."""
+        """Each window of a piece by itself, as two hashes of which neither follows from the other."""
         for batch in batches:
-            hashes = [run_hashes(kind.hashes(kind.split(t.as_py())), window).view(np.int64) for t in batch.column("packed")]
+            hashes, checks = ([run_hashes(kind.hashes(kind.split(t.as_py()), seed), window).view(np.int64) for t in batch.column("packed")] for seed in (1, 2))
             if hashes:
                 sizes = [len(h) for h in hashes]
                 owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).take(owner) for c in ("piece", "n", "low", "high")), pa.array(np.concatenate([np.arange(n) for n in sizes])),
-                     pa.array(np.concatenate(hashes))], names=["piece", "n", "low", "high", "at", "hash"])
+                     pa.array(np.concatenate(hashes)), pa.array(np.concatenate(checks))], names=["piece", "n", "low", "high", "at", "hash", "check"])
 
     small = join_documents(texts, wanted.where("not large"), "inner").select("doc_id", "text_hash", "text", "runs")
     packed = small.mapInArrow(pack, f"{key}, minimiser long, start long, windows long, packed binary")
@@ -270,10 +283,10 @@ def repeated_spans(documents: DataFrame, kind: type, window: int, mer: int, afte
                    .withColumn("piece", F.md5("packed")), "large-buckets")
     different = large.groupBy("piece").agg(F.first("packed").alias("packed"), F.sum(F.size("starts")).alias("n"),
                                            F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    windows = stored(different.mapInArrow(alone, f"piece string, n long, low {doc_type}, high {doc_type}, at long, hash long"), "large-bucket-windows")
-    first = windows.groupBy("hash").agg(F.sum("n").alias("n"), F.min("low").alias("first"), F.max("high").alias("last"))
-    first = stored(first.where("first < last" if after_first_document else "n > 1").select("hash", "first"), "repeated-windows")
-    repeats = stored(windows.join(first, "hash").groupBy("piece").agg(F.collect_list(F.struct("at", "first")).alias("repeats")), "repeated-pieces")
+    windows = stored(different.mapInArrow(alone, f"piece string, n long, low {doc_type}, high {doc_type}, at long, hash long, check long"), "large-bucket-windows")
+    first = windows.groupBy("hash", "check").agg(F.sum("n").alias("n"), F.min("low").alias("first"), F.max("high").alias("last"))
+    first = stored(first.where("first < last" if after_first_document else "n > 1").select("hash", "check", "first"), "repeated-windows")
+    repeats = stored(windows.join(first, ["hash", "check"]).groupBy("piece").agg(F.collect_list(F.struct("at", "first")).alias("repeats")), "repeated-pieces")
     again = large.select("doc_id", "text_hash", "starts", "piece").join(repeats, "piece")
     hit = F.filter("repeats", lambda x: x["first"] < F.col("doc_id")) if after_first_document else F.col("repeats")
     return found.unionByName(again.select("doc_id", "text_hash", F.flatten(F.transform("starts", lambda start: F.transform(

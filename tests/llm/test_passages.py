@@ -55,3 +55,13 @@ def test_repeated_rows_and_empty_tables(spark):
     assert all(r.n_removed == r.n_bytes for r in remove_repeated_bytes(twice).where("n_bytes >= 400").collect())
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_bytes(empty).count() == remove_repeated_passages(empty).count() == 0
+
+
+def test_many_identical_rows(spark):
+    """Rows that repeat a document as a whole cost no more than copies with ids of their own."""
+    text = " ".join(f"w{i}" for i in range(600))
+    rows = spark.createDataFrame([(7, text)] * 2000 + [(8, text[:2000]), (9, "unlike " * 3), (9, "unlike " * 3)], "doc_id long, text string")
+    found = remove_repeated_bytes(rows).groupBy("doc_id", "n_bytes", "n_removed").count().collect()
+    assert {tuple(r) for r in found} == {(7, len(text), len(text), 2000), (8, 2000, 2000, 1), (9, 21, 0, 2)}
+    words = {(r.doc_id, r.n_removed > 0) for r in remove_repeated_passages(rows).collect()}
+    assert words == {(7, False), (8, True), (9, False)}
