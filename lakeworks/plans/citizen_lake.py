@@ -1,10 +1,8 @@
 """The citizens lake: Parquet copies, exports, current state and history.
 
-Current state and history are kept as tables that each day's lines are
-merged into. Each merge writes a new version folder next to the previous
-one and reads only the latest complete version, so a failed or repeated
-run never leaves a half-merged table behind and re-merging a day that is
-already in changes nothing.
+Current state and history are kept as tables that each day adds its own
+folder to; readers merge the days, and now and then they are folded into one
+base. Loading a day that is already in changes nothing.
 """
 
 from __future__ import annotations
@@ -15,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, StringType, StructField, StructType)
 
+from lakeworks.operators.daily_state import add_days, fold_days, read_state
 from lakeworks.operators.lines import file_line_offsets
 from lakeworks.operators.search import term_summary
 from lakeworks.operators.versions import latest_by_key
 from lakeworks.plans.citizen_records import (RECORD_COLUMNS, citizen_records, citizen_text_fields,
                                              is_data_line)
 from lakeworks.plans.citizen_reports import rejected_lines
-from lakeworks.session import (file_signature, list_children, path_exists, path_in_storage, scratch_path,
-                               stable_scratch_path)
+from lakeworks.session import file_signature, path_in_storage, scratch_path, stable_scratch_path
 from lakeworks.sinks.files import csv_to_parquet_once, read_csv, write_csv, write_parquet_partitioned
 from lakeworks.sources.tables import read_table, table_path
 
@@ -151,21 +149,20 @@ def land_citizen_files(spark: SparkSession, root: str, table: str) -> DataFrame:
 # ------------------------------------------------------------- current state
 
 def version_rows(records: DataFrame) -> DataFrame:
-    """The mergeable state of the current citizens table: one row per distinct version.
+    """The mergeable state of the current citizens table: one row per distinct version and ``day``.
 
     A version is an id with the values of its 8 other fields. Each row keeps
     the latest arrival of that version (load_date, file_name, line_no) and
-    the first and last day it was seen. States merge by union and
-    re-aggregation, so merging is associative and re-merging changes nothing.
+    the first and last day it was seen.
     """
-    return records.groupBy("id", *VERSION_FIELDS).agg(
+    return records.groupBy(F.col("load_date").alias("day"), "id", *VERSION_FIELDS).agg(
         F.max(F.struct(*ARRIVAL)).alias("arrival"),
         F.min("load_date").alias("first_seen"), F.max("load_date").alias("last_seen"))
 
 
-def merge_version_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Merge two version states; a version present in both counts once."""
-    return a.unionByName(b).groupBy("id", *VERSION_FIELDS).agg(
+def merge_version_rows(rows: DataFrame) -> DataFrame:
+    """One row per distinct version over all days. Merging is associative, and merging a row twice changes nothing."""
+    return rows.groupBy("id", *VERSION_FIELDS).agg(
         F.max("arrival").alias("arrival"), F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"))
 
@@ -181,33 +178,23 @@ def snapshot_view(versions: DataFrame) -> DataFrame:
                       "first_seen", "last_seen")
 
 
-def _latest_version_dir(spark: SparkSession, root: str) -> str | None:
-    done = [n for n in list_children(spark, root)
-            if n.startswith("v=") and path_exists(spark, f"{root}/{n}/_SUCCESS")]
-    return f"{root}/{done[-1]}" if done else None
-
-
-def read_snapshot_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest complete version state under ``root``, or None before the first merge."""
-    latest = _latest_version_dir(spark, root)
-    return None if latest is None else spark.read.parquet(latest)
+def _days(lines: DataFrame) -> list[dt.date]:
+    """The landing days of some lines, one for each day."""
+    return [r[0] for r in lines.select("load_date").distinct().collect()]
 
 
 def upsert_citizen_lines(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
-    """Merge citizens lines (typically one day's) into the state under ``root``.
+    """Merge citizens lines (typically one day's) into the state under ``root`` and return the whole state.
 
-    Writes the merged state as the next version folder and returns it as
-    read back; the lines are parsed once. Re-merging lines already merged
-    gives an identical state.
+    Only the folders of the lines' own days are written. ``fold_citizen_versions`` keeps their number small.
     """
-    new = version_rows(citizen_records(lines))
-    old = read_snapshot_state(spark, root)
-    merged = new if old is None else merge_version_rows(old, new)
-    latest = _latest_version_dir(spark, root)
-    number = 1 if latest is None else int(latest.rsplit("=", 1)[1]) + 1
-    target = f"{root}/v={number:08d}"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    add_days(version_rows(citizen_records(lines)), root, _days(lines), merge_version_rows)
+    return merge_version_rows(read_state(spark, root))
+
+
+def fold_citizen_versions(spark: SparkSession, root: str) -> None:
+    """Fold the days loaded so far into one base; the state stays as it is."""
+    fold_days(spark, root, merge_version_rows)
 
 
 def latest_citizens(records: DataFrame) -> DataFrame:
@@ -234,9 +221,14 @@ HISTORY_FIELDS = ("name", "gender", "country", "city", "occupation")
 
 
 def history_versions(records: DataFrame) -> DataFrame:
-    """One row per (id, updated_at): the line that arrived last carries the version."""
-    timed = records.where(F.col("updated_at").isNotNull())
-    return latest_by_key(timed, ["id", "updated_at"], ARRIVAL, HISTORY_FIELDS + ARRIVAL)
+    """One row per (day, id, updated_at): the line that arrived last carries the version."""
+    timed = records.where(F.col("updated_at").isNotNull()).withColumn("day", F.col("load_date"))
+    return latest_by_key(timed, ["day", "id", "updated_at"], ARRIVAL, HISTORY_FIELDS + ARRIVAL)
+
+
+def merge_history_versions(rows: DataFrame) -> DataFrame:
+    """One row per (id, updated_at) over all days."""
+    return latest_by_key(rows, ["id", "updated_at"], ARRIVAL, HISTORY_FIELDS + ARRIVAL)
 
 
 def close_versions(versions: DataFrame) -> DataFrame:
@@ -248,27 +240,18 @@ def close_versions(versions: DataFrame) -> DataFrame:
         nxt.isNull().alias("is_current"), *HISTORY_FIELDS, *ARRIVAL)
 
 
-def merge_history(history: DataFrame | None, lines: DataFrame) -> DataFrame:
-    """Merge lines into a history table, re-closing the intervals they change."""
-    new = history_versions(citizen_records(lines))
-    if history is not None:
-        old = history.select("id", F.col("valid_from").alias("updated_at"), *HISTORY_FIELDS, *ARRIVAL)
-        new = latest_by_key(old.unionByName(new), ["id", "updated_at"], ARRIVAL, HISTORY_FIELDS + ARRIVAL)
-    return close_versions(new)
-
-
 def upsert_history_lines(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
-    """Merge citizens lines (typically one day's) into the history table under ``root``.
+    """Merge citizens lines (typically one day's) into the history under ``root`` and return the whole history.
 
-    Reads the latest complete version, closes the intervals the new lines
-    replace, and writes the result as the next version folder.
+    Only the folders of the lines' own days are written. A replaced version is closed when it is read, from the next one's time.
     """
-    old = read_snapshot_state(spark, root)
-    latest = _latest_version_dir(spark, root)
-    number = 1 if latest is None else int(latest.rsplit("=", 1)[1]) + 1
-    target = f"{root}/v={number:08d}"
-    merge_history(old, lines).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    add_days(history_versions(citizen_records(lines)), root, _days(lines), merge_history_versions)
+    return close_versions(merge_history_versions(read_state(spark, root)))
+
+
+def fold_history(spark: SparkSession, root: str) -> None:
+    """Fold the days loaded so far into one base; the history stays as it is."""
+    fold_days(spark, root, merge_history_versions)
 
 
 def citizen_scd2_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

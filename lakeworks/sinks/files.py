@@ -57,14 +57,19 @@ def replace_partitions(rows: DataFrame, path: str, by: Sequence[str], partitions
     """Replace the given partitions by what ``rows`` holds of them, even by nothing.
 
     Spark's dynamic overwrite alone leaves a partition without new rows as it was. ``by`` are date or integer columns, and
-    each of ``partitions`` has their values. ``rows`` is read several times, so it should be stored.
+    each of ``partitions`` has their values. Rows of a single partition are written in one pass; otherwise ``rows`` is read several
+    times, so it should be stored.
     """
+    partitions = set(partitions)
+    folder = lambda values: "/".join(f"{name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for name, value in zip(by, values))
+    if len(partitions) == 1:
+        rows.drop(*by).write.mode("overwrite").parquet(f"{path}/{folder(*partitions)}")
+        return
     filled = {tuple(r) for r in rows.select(*by).distinct().collect()}  # a row for each partition
     write_parquet_partitioned(rows, path, by, dynamic=True)
     nothing = rows.drop(*by).limit(0)
-    for values in set(partitions) - filled:
-        folder = "/".join(f"{name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for name, value in zip(by, values))
-        nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+    for values in partitions - filled:
+        nothing.write.mode("overwrite").parquet(f"{path}/{folder(values)}")
 
 
 def csv_to_parquet_once(spark: SparkSession, df: DataFrame, target: str,

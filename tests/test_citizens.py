@@ -1,5 +1,6 @@
 import collections
 import datetime as dt
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -185,16 +186,19 @@ def test_scd2_history(spark, odd_dir, odd_data, scratch):
     assert rows(got) == pp.multiset(exp)
 
 
-def test_history_merge_by_day_equals_whole(spark, small_dir):
+@pytest.mark.parametrize("upsert, fold", [(citizen_lake.upsert_citizen_lines, citizen_lake.fold_citizen_versions),
+                                          (citizen_lake.upsert_history_lines, citizen_lake.fold_history)])
+def test_a_day_writes_its_own_folder_and_folding_changes_no_row(spark, small_dir, scratch, upsert, fold):
     lines = spark.read.parquet(f"{small_dir}/citizen_lines.parquet")
-    whole = citizen_lake.merge_history(None, lines)
     days = sorted(r[0] for r in lines.select("load_date").distinct().collect())
-    hist = None
-    for day in days[:3]:
-        hist = citizen_lake.merge_history(hist, lines.where(F.col("load_date") == day))
-    rest = lines.where(F.col("load_date") > days[2])
-    hist = citizen_lake.merge_history(hist, rest)
-    assert rows(hist) == rows(whole)
+    files = lambda: {p for p in Path(scratch).rglob("*.parquet")}
+    upsert(spark, scratch, lines.where(F.col("load_date") < days[3]))
+    before = files()
+    state = rows(upsert(spark, scratch, lines.where(F.col("load_date") == days[3])))
+    assert before < files() and all(f"day={days[3]}" in str(p) for p in files() - before)
+    fold(spark, scratch)
+    assert rows(upsert(spark, scratch, lines.where(F.col("load_date") == days[1]))) == state
+    assert rows(upsert(spark, f"{scratch}/whole", lines.where(F.col("load_date") <= days[3]))) == state
 
 
 def test_daily_population_change(spark, odd_dir, odd_data):
