@@ -22,12 +22,14 @@ def _word_hashes(text: Column) -> Column:
 
 
 def _features(words: np.ndarray, bits: int) -> np.ndarray:
-    """Buckets of all words and of all neighbouring pairs.
+    """Buckets of all words and of all neighbouring pairs in their order.
 
-    A pair is hashed without its order, so a word that follows itself always lands in one bucket, whatever the word.
+    Words that follow themselves also share one bucket, whatever the word: repetition tells of quality by itself.
     """
     words = words.view(np.uint64)
-    mixed = np.concatenate([words * np.uint64(0x9E3779B97F4A7C15), (words[1:] ^ words[:-1]) * np.uint64(0xC2B2AE3D27D4EB4F)])
+    first, second = words[:-1], words[1:]
+    mixed = np.concatenate([words * np.uint64(0x9E3779B97F4A7C15), (first * np.uint64(0x165667B19E3779F9) + second) * np.uint64(0xC2B2AE3D27D4EB4F),
+                            np.zeros(np.count_nonzero(first == second), np.uint64)])
     return (mixed >> np.uint64(64 - bits)).astype(np.int64)
 
 
