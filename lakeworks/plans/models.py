@@ -1,14 +1,14 @@
 """Simple statistical models learned with aggregates over the lake.
 
-* Gender from first names: per-name counts of the two standard values on
-  clean records give a smoothed probability, used to fill missing or
-  non-standard gender values.
+* Gender from first names, learned from the civil register: how often a name
+  is a woman's, and how often names with its ending are. A rare name
+  takes after shorter and shorter endings. Fills missing or non-standard values.
 * Host CPU and memory profiles: per-host mean and spread of each sample's
   mean CPU and log memory over past days; later samples far outside their
   host's profile are flagged.
 
-Both models are one grouped aggregate (partial aggregation handles a hot
-name or host) joined back to the rows they score.
+Both are grouped aggregates (partial aggregation handles a hot name or host)
+joined back to the rows they score.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakeworks.functions.text import WHITESPACE_CLASS, strip_ws
 from lakeworks.plans.citizen_records import citizen_records
 from lakeworks.plans.processes import MIB, cpu_mean, unique_samples
-from lakeworks.session import checkpoint_root, stored
+from lakeworks.session import stored
 from lakeworks.sources.tables import read_table
 
 STANDARD_GENDERS = ("Female", "Male")
@@ -34,70 +34,78 @@ def first_name(name: F.Column) -> F.Column:
     return F.nullif(F.get(F.split(given, f"{WHITESPACE_CLASS}+"), 0), F.lit(""))
 
 
-def train_gender_model(records: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """Per first name: clean-record counts and a smoothed probability of 'Female'."""
-    clean = records.where(F.col("gender").isin(*STANDARD_GENDERS)).select(
-        first_name(F.col("name")).alias("first_name"), "gender").where(F.col("first_name").isNotNull())
-    counts = clean.groupBy("first_name").agg(
-        F.count_if(F.col("gender") == "Female").alias("females"),
-        F.count_if(F.col("gender") == "Male").alias("males"))
-    return counts.withColumn(
-        "p_female", (F.col("females") + smoothing) / (F.col("females") + F.col("males") + 2 * smoothing))
+def standard_gender(gender: F.Column) -> F.Column:
+    """'Female' or 'Male' in any spelling of these; NULL for everything else."""
+    mapping = F.create_map(*[F.lit(x) for kv in GENDER_SPELLINGS.items() for x in kv])
+    return mapping[F.lower(strip_ws(gender))]
+
+
+def name_parts(name: F.Column, longest: int = 5) -> F.Column:
+    """A name's endings from none at all to ``longest`` letters, then the whole name."""
+    endings = F.transform(F.sequence(F.lit(0), F.lit(longest)), lambda n: F.when(n < F.char_length(name), F.concat(F.lit("-"), F.right(name, n))))
+    return F.concat(F.array_compact(endings), F.array(name))
+
+
+def train_gender_model(persons: DataFrame) -> DataFrame:
+    """(part, females, persons): how many bear a first name or an ending, and how many of them are women.
+
+    ``persons`` has name and gender. Names are counted first, so endings are added up over distinct names.
+    """
+    known = persons.select(first_name(F.col("name")).alias("first_name"), standard_gender(F.col("gender")).alias("gender")).dropna()
+    names = known.groupBy("first_name").agg(F.count_if(F.col("gender") == "Female").alias("females"), F.count(F.lit(1)).alias("persons"))
+    return names.select(F.explode(name_parts(F.col("first_name"))).alias("part"), "females", "persons").groupBy("part").agg(
+        F.sum("females").alias("females"), F.sum("persons").alias("persons"))
 
 
-def female_prior(records: DataFrame) -> DataFrame:
-    """One row: the share of 'Female' among clean records."""
-    clean = records.where(F.col("gender").isin(*STANDARD_GENDERS))
-    return clean.agg(F.avg((F.col("gender") == "Female").cast("double")).alias("prior"))
+def score_names(names: DataFrame, model: DataFrame, trust: float = 2.0) -> DataFrame:
+    """(first_name, p_female, known) of each distinct name; ``known`` tells whether the model has met the name itself.
+
+    Each longer ending corrects the chance that the shorter one gives, which weighs as much as ``trust`` persons.
+    """
+    parts = names.select("first_name").dropna().distinct().select("first_name", F.posexplode(name_parts(F.col("first_name"))).alias("length", "part"))
+    found = parts.join(model, "part").groupBy("first_name").agg(
+        F.sort_array(F.collect_list(F.struct("length", "females", "persons"))).alias("seen"), F.bool_or(F.col("part") == F.col("first_name")).alias("known"))
+    chance = F.aggregate("seen", F.lit(0.5), lambda p, x: (x["females"] + trust * p) / (x["persons"] + trust))
+    return found.select("first_name", chance.alias("p_female"), "known")
 
 
-def fill_gender(records: DataFrame, model: DataFrame, prior: float) -> DataFrame:
+def fill_gender(records: DataFrame, scores: DataFrame) -> DataFrame:
     """Records with ``gender_filled`` and how it was obtained.
 
-    Standard values are kept; case variants and one-letter forms are
-    normalized; other values (NULL, 'Other', ...) are predicted from the
-    first name, or from the prior when the name was never seen.
+    Standard values are kept; case variants and one-letter forms are normalized; other values (NULL, 'Other', ...) are
+    predicted from the first name, or from its ending when the name was never seen. Without a name the value stays NULL.
     """
-    mapping = F.create_map(*[F.lit(x) for kv in GENDER_SPELLINGS.items() for x in kv])
-    spelled = mapping[F.lower(strip_ws(F.col("gender")))]
-    scored = records.withColumn("first_name", first_name(F.col("name"))).join(
-        model.select("first_name", "p_female"), "first_name", "left")
-    p = F.coalesce(F.col("p_female"), F.lit(prior))
-    predicted = F.when(p >= 0.5, "Female").otherwise("Male")
-    source = (F.when(F.col("gender").isin(*STANDARD_GENDERS), "given")
-              .when(spelled.isNotNull(), "normalized")
-              .when(F.col("p_female").isNotNull(), "name_model")
-              .otherwise("prior"))
-    filled = (F.when(F.col("gender").isin(*STANDARD_GENDERS), F.col("gender"))
-              .when(spelled.isNotNull(), spelled).otherwise(predicted))
+    spelled = standard_gender(F.col("gender"))
+    scored = records.withColumn("first_name", first_name(F.col("name"))).join(scores, "first_name", "left")
+    source = (F.when(F.col("gender").isin(*STANDARD_GENDERS), "given").when(spelled.isNotNull(), "normalized")
+              .when(F.col("known"), "name").when(F.col("p_female").isNotNull(), "ending").otherwise("unknown"))
+    predicted = F.when(F.col("p_female") >= 0.5, "Female").when(F.col("p_female") < 0.5, "Male")
     return scored.select("file_name", "line_no", "id", "name", "first_name", "gender",
-                         filled.alias("gender_filled"), source.alias("source"), p.alias("p_female"))
+                         F.coalesce(spelled, predicted).alias("gender_filled"), source.alias("source"), "p_female")
 
 
 def gender_from_name_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every data line with its gender filled in where it is missing or non-standard."""
+    """Every data line with its gender filled in where it is missing or non-standard, as names in the civil register tell."""
     records = citizen_records(read_table(spark, tables_dir, "citizen_lines"))
-    checkpoint_root(spark)
-    model = train_gender_model(records).checkpoint(eager=True)
-    totals = model.agg(F.sum("females").alias("f"), F.sum(F.col("females") + F.col("males")).alias("n")).first()
-    prior = totals["f"] / totals["n"] if totals["n"] else 0.5
-    return fill_gender(records, model, prior)
-
-
-def gender_model_accuracy(records: DataFrame, holdout_buckets: int = 5) -> DataFrame:
-    """Held-out accuracy: train on ids outside one hash bucket, score that bucket's clean rows."""
-    bucket = F.pmod(F.xxhash64("id"), F.lit(holdout_buckets))
-    train = records.where(bucket != 0)
-    test = records.where((bucket == 0) & F.col("gender").isin(*STANDARD_GENDERS))
-    prior = female_prior(train).first()["prior"] or 0.5
-    model = train_gender_model(train)
-    scored = test.withColumn("first_name", first_name(F.col("name"))).join(
-        model.select("first_name", "p_female"), "first_name", "left")
-    guess = F.when(F.coalesce("p_female", F.lit(prior)) >= 0.5, "Female").otherwise("Male")
-    return scored.agg(F.count(F.lit(1)).alias("rows"),
-                      F.avg((guess == F.col("gender")).cast("double")).alias("accuracy"),
-                      F.avg((F.lit("Female" if prior >= 0.5 else "Male") == F.col("gender")).cast("double"))
-                      .alias("prior_accuracy"))
+    persons = read_table(spark, tables_dir, "civil_register").withColumnRenamed("full_name", "name")
+    scores = score_names(records.select(first_name(F.col("name")).alias("first_name")), stored(train_gender_model(persons), "gender-model"))
+    return fill_gender(records, stored(scores, "name-scores"))  # stored, so Spark knows whether they fit in every task
+
+
+def gender_model_accuracy(persons: DataFrame, key: str, parts: int = 5) -> DataFrame:
+    """Accuracy on a fifth of the persons, chosen by ``key``, after learning from the rest.
+
+    One row for each ``seen``: how many learned persons bear the name, from 0 to 3 and more. ``majority`` is what the more frequent gender
+    alone would get.
+    """
+    held = F.pmod(F.xxhash64(key), F.lit(parts)) == 0
+    model = train_gender_model(persons.where(~held))
+    tested = persons.where(held).select(first_name(F.col("name")).alias("first_name"), standard_gender(F.col("gender")).alias("gender")).dropna()
+    scored = tested.join(score_names(tested, model), "first_name").join(model.select(F.col("part").alias("first_name"), "persons"), "first_name", "left")
+    female, guess = F.col("gender") == "Female", F.col("p_female") >= 0.5
+    share = F.avg(female.cast("double"))
+    return scored.groupBy(F.least(F.coalesce("persons", F.lit(0)), F.lit(3)).alias("seen")).agg(
+        F.count(F.lit(1)).alias("persons"), F.avg((guess == female).cast("double")).alias("accuracy"), F.greatest(share, 1 - share).alias("majority"))
 
 
 # ----------------------------------------------------------------- CPU model

@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from lakeworks.operators.components import connected_components
 from lakeworks.plans import models
 from lakeworks.plans.citizen_linkage import cluster_ids
@@ -29,21 +31,23 @@ def test_linkage_rules_on_made_up_records(spark):
                    100000000005: (100000000005, 1)}
 
 
-def test_gender_model_learns_and_fills(spark):
-    rows = []
-    for i in range(400):  # made-up names whose first name decides the gender
-        first, gender = ("anna", "Female") if i % 2 else ("boris", "Male")
-        rows.append(("f", i, 100000000000 + i, f"{first.title()} Surname{i}", gender))
-    rows += [("f", 1000, 100000001000, "Anna X", None), ("f", 1001, 100000001001, "Smith, Boris", "m"),
-             ("f", 1002, 100000001002, "Zed Q", "Other")]
-    df = spark.createDataFrame(rows, "file_name string, line_no bigint, id bigint, name string, gender string")
-    model = models.train_gender_model(df)
-    filled = {r.line_no: (r.gender_filled, r.source) for r in models.fill_gender(df, model, 0.5).collect()}
-    assert filled[1000] == ("Female", "name_model")
-    assert filled[1001] == ("Male", "normalized")
-    assert filled[1002][1] == "prior"
-    acc = models.gender_model_accuracy(df).first()
-    assert acc.accuracy >= 0.95 and acc.rows > 0
+def test_gender_follows_names_and_their_endings(spark):
+    # Made-up names: those in -ina are women's and those in -ov are men's, but for one man named Katina.
+    persons = [(f"{n}ina X", "Female") for n in ("Kar", "Mar", "Ther")] * 5 + [(f"Y, {n}OV", "m") for n in ("Pet", "Iv", "Bor")] * 5
+    persons += [("katina z", "Male")] * 9 + [("Ghostina", "unknown"), (None, "Male"), (" ", "Female")]
+    model = models.train_gender_model(spark.createDataFrame(persons, "name string, gender string"))
+    rows = [("Marina", None), ("Katina", "-"), ("Zina Q", "Other"), ("Z, Lebov", ""), ("Zov", "F"), ("Marina", "Male"), (None, None)]
+    records = spark.createDataFrame([("f", i, i, *r) for i, r in enumerate(rows)], "file_name string, line_no bigint, id bigint, name string, gender string")
+    names = records.select(models.first_name(F.col("name")).alias("first_name"))
+    filled = {r.line_no: (r.gender_filled, r.source) for r in models.fill_gender(records, models.score_names(names, model)).collect()}
+    assert filled == {0: ("Female", "name"), 1: ("Male", "name"), 2: ("Female", "ending"), 3: ("Male", "ending"), 4: ("Female", "normalized"),
+                      5: ("Male", "given"), 6: (None, "unknown")}
+
+
+def test_gender_is_right_for_names_that_were_not_seen(spark, data_root):
+    persons = spark.read.parquet(f"{data_root}/sf0.1/civil_register.parquet").withColumnRenamed("full_name", "name")
+    found = {r.seen: r for r in models.gender_model_accuracy(persons, "person_id").collect()}
+    assert all(found[seen].accuracy > found[seen].majority + 0.1 for seen in (0, 1, 3)), found
 
 
 def test_cpu_anomalies_are_flagged(spark, scratch):
