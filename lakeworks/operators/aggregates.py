@@ -1,4 +1,4 @@
-"""Grouped counts, sums, collections and top-k rankings.
+"""Grouped counts, collections and rankings.
 
 All aggregates here are declarative, so Spark runs a partial aggregate in
 each task before the shuffle; a hot key is pre-reduced to one row per task
@@ -13,21 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_rows(df: DataFrame, alias: str = "n") -> DataFrame:
-    """One row with the number of rows (0 for an empty input)."""
-    return df.agg(F.count(F.lit(1)).alias(alias))
-
-
-def sum_values(df: DataFrame, col: str, alias: str = "total") -> DataFrame:
-    """One row with the sum of a column; NULL for an empty input, as in SQL."""
-    return df.agg(F.sum(col).alias(alias))
-
-
-def sum_by_key(df: DataFrame, key: str, col: str, alias: str = "total") -> DataFrame:
-    """Sum of a column per key."""
-    return df.groupBy(key).agg(F.sum(col).alias(alias))
-
-
 def count_by_column(df: DataFrame, key: str | Column, alias: str = "n") -> DataFrame:
     """Rows per value of a key; NULL is a group of its own."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(alias))
@@ -92,10 +77,3 @@ def top_k_per_group(df: DataFrame, group: str | Sequence[str], order: Sequence[C
     w = Window.partitionBy(*groups).orderBy(*order)
     return (df.withColumn(alias, F.row_number().over(w).cast("int"))
             .where(F.col(alias) <= k))
-
-
-def top_k_groups(df: DataFrame, key: str | Column, predicate: Column, k: int, alias: str = "n") -> DataFrame:
-    """The k keys with most rows meeting a predicate, ranked; ties by key, NULL last."""
-    counts = count_by_key_where(df, key, predicate, alias)
-    key_name = counts.columns[0]
-    return top_k(counts, [F.col(alias).desc(), F.col(key_name).asc_nulls_last()], k)

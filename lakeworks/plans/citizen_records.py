@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.functions.csvline import (csv_fields, raw_field, record_pattern,
-                                        valid_record)
+from lakeworks.functions.csvline import csv_fields, record_pattern, valid_record
 from lakeworks.functions.dates import parse_date, parse_timestamp_ntz
 
 # The header line of every citizens file, and the nine column names in order.
@@ -74,8 +73,3 @@ RECORD_COLUMNS = ("file_name", "line_no", "load_date", "id", "name", "birth_date
 def raw_lines(lines: DataFrame, header: str = CITIZEN_HEADER) -> DataFrame:
     """Every line except exact copies of the header, wherever they appear."""
     return lines.where(F.col("value") != F.lit(header))
-
-
-def with_raw_field(lines: DataFrame, index: int, alias: str) -> DataFrame:
-    """Add one zero-based field from naive comma splitting (quotes ignored)."""
-    return lines.withColumn(alias, raw_field("value", index))
