@@ -2,7 +2,6 @@
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from lakeworks.functions.csvline import csv_fields
 from lakeworks.plans.citizen_records import citizen_text_fields, classify_lines
