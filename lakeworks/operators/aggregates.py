@@ -8,10 +8,13 @@ and never lands whole in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeworks.session import stored
+
 
 def count_by_column(df: DataFrame, key: str | Column, alias: str = "n") -> DataFrame:
     """Rows per value of a key; NULL is a group of its own."""
@@ -56,8 +59,18 @@ def collect_by_key(df: DataFrame, key: str, col: str, alias: str = "values") ->
 
 
 def rank_rows(df: DataFrame, order: Sequence[Column], alias: str = "rank") -> DataFrame:
-    """Number rows 1..n in a total order; meant for small, already aggregated inputs."""
-    return df.withColumn(alias, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    """Number rows 1..n in a total order, however many there are.
+
+    Tasks sort one range of rows each and store them with their places. A row's number is its place in its range plus the sizes of
+    the earlier ranges, so only one size for each range passes through the driver.
+    """
+    place = F.monotonically_increasing_id()  # the task's number in the upper bits, the row's place in the lower 33
+    ranges = stored(df.orderBy(*order).select("*", place.alias("_place")), "ranks")
+    task = F.shiftright("_place", 33).cast("int")
+    sizes = dict(ranges.groupBy(task).count().collect())
+    before = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1))
+    number = F.get(F.lit(before), task) + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return ranges.withColumn(alias, number.cast("bigint")).drop("_place")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, alias: str = "rank") -> DataFrame:
@@ -67,7 +80,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, alias: str = "rank") -
     per task, so no full sort or large single task happens; only the k
     survivors are numbered.
     """
-    return rank_rows(df.orderBy(*order).limit(k), order, alias)
+    return df.orderBy(*order).limit(k).withColumn(alias, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def top_k_per_group(df: DataFrame, group: str | Sequence[str], order: Sequence[Column], k: int,

@@ -104,7 +104,7 @@ def country_population_ranking(spark: SparkSession, tables_dir: str) -> DataFram
     """
     pop = count_by_column(_records(spark, tables_dir), "country", "population")
     ranked = rank_rows(pop, [F.col("population").desc(), F.col("country").asc_nulls_last()])
-    return ranked.select("rank", "country", "population")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "country", "population")
 
 
 def population_by_country_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:

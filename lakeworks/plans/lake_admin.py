@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.plans.citizen_lake import citizens_parquet
@@ -43,7 +43,7 @@ def file_split_profile(df: DataFrame) -> DataFrame:
                      F.col("_metadata.file_block_start").alias("block_start"))
     per_file = meta.groupBy("file_path", "file_size").agg(
         F.count_distinct("block_start").alias("splits"), F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
+    total = df.agg(F.count(F.lit(1))).scalar()  # answered from the files' footers
     return per_file.select("file_path", "file_size", "splits", "rows", (F.col("rows") / total).alias("row_share"))
 
 

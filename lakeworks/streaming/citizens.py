@@ -9,13 +9,14 @@ from lakeworks.plans.citizen_records import RECORD_COLUMNS, citizen_records
 from lakeworks.plans.citizen_reports import rejected_lines
 from lakeworks.session import scratch_path
 from lakeworks.sources.tables import table_path
-from lakeworks.streaming.common import (latest_entries, read_change_log, run_until_caught_up,
+from lakeworks.streaming.common import (fold_changes, latest_entries, read_change_log, run_until_caught_up,
                                         stream_source, write_batch)
 
 LINES_SCHEMA = "file_name string, line_no bigint, load_date date, value string"
 RECORDS_DDL = ("file_name string, line_no bigint, load_date date, id bigint, name string, "
                "birth_date date, gender string, country string, city string, email string, "
                "occupation string, updated_at timestamp_ntz")
+POPULATION_SCHEMA = "country string, population bigint, females bigint"
 
 
 def ingest_citizen_stream(spark: SparkSession, source: str, lake: str, quarantine: str,
@@ -31,12 +32,14 @@ def ingest_citizen_stream(spark: SparkSession, source: str, lake: str, quarantin
 
     def land(batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("bigint").alias("ingest_batch")
+        batch = batch.persist()  # read by both writes
         records = citizen_records(batch).select(*RECORD_COLUMNS, tag)
         (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_date", "ingest_batch").parquet(lake))
         bad = rejected_lines(batch).select("*", tag)
         (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_date", "ingest_batch").parquet(quarantine))
+        batch.unpersist()
 
     run_until_caught_up(lines, checkpoint, land)
 
@@ -66,11 +69,12 @@ def population_stream(spark: SparkSession, source: str, changes: str, checkpoint
         write_batch(batch, changes, batch_id)
 
     run_until_caught_up(counts, checkpoint, publish, output_mode="update")
+    fold_changes(spark, changes, POPULATION_SCHEMA, ["country"])
 
 
 def read_population(spark: SparkSession, changes: str) -> DataFrame:
     """The current population table from the change log."""
-    log = read_change_log(spark, changes, "country string, population bigint, females bigint")
+    log = read_change_log(spark, changes, POPULATION_SCHEMA)
     return latest_entries(log, ["country"], ["population", "females"])
 
 

@@ -5,7 +5,9 @@ committed batch and no file is read twice. Results leave each micro-batch
 through ``foreachBatch`` into a folder per batch id: a batch replayed after
 a failure overwrites its own folder, so its rows never land twice. A
 *change log* holds, per batch, the keys whose aggregate changed and their
-new value; the current table is the newest entry per key.
+new value; the current table is the newest entry per key. After a number of
+batches the log is folded: the newest entries so far are written to a base
+beside it, and readers take the base and the batches since.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.session import is_file, path_exists
+from lakeworks.session import is_file, list_children, path_exists
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,10 +55,38 @@ def write_batch(df: DataFrame, log_path: str, batch_id: int) -> None:
 
 
 def read_change_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
-    """All batches of a change log with their batch_id; empty before the first batch."""
+    """The entries of a change log with their batch_id: the latest base and all batches since; empty before the first batch."""
+    schema = f"{schema}, batch_id bigint"
     if not path_exists(spark, log_path):
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    return spark.read.schema(f"{schema}, batch_id bigint").parquet(log_path)
+        return spark.createDataFrame([], schema)
+    log, folded = spark.read.schema(schema).parquet(log_path), folded_until(spark, log_path)
+    if folded < 0:
+        return log
+    return spark.read.schema(schema).parquet(_base_folder(log_path, folded)).unionByName(log.where(F.col("batch_id") > folded))
+
+
+def _base_folder(log_path: str, batch_id: int) -> str:
+    return f"{log_path.rstrip('/')}-base/until={batch_id}"
+
+
+def folded_until(spark: SparkSession, log_path: str) -> int:
+    """The last batch that the latest complete base holds; -1 without one."""
+    bases = [int(name.split("=")[1]) for name in list_children(spark, f"{log_path.rstrip('/')}-base")]
+    return max((b for b in bases if path_exists(spark, f"{_base_folder(log_path, b)}/_SUCCESS")), default=-1)
+
+
+def fold_changes(spark: SparkSession, log_path: str, schema: str, keys: Sequence[str], after_batches: int = 50) -> None:
+    """Write a new base once ``after_batches`` batches have come since the last one.
+
+    Call it after a run has caught up: no batch is replayed then, so none that a base holds can still change. Folded batches
+    are no longer read and can be removed by whoever keeps the storage.
+    """
+    last = max((int(name.split("=")[1]) for name in list_children(spark, log_path) if name.startswith("batch_id=")), default=-1)
+    if last - folded_until(spark, log_path) < after_batches:
+        return
+    log = read_change_log(spark, log_path, schema)
+    values = [c for c in log.columns if c not in keys]
+    latest_entries(log, keys, values).write.mode("overwrite").parquet(_base_folder(log_path, last))
 
 
 def latest_entries(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from lakeworks.plans.orders import normalize_status
 from lakeworks.session import scratch_path
 from lakeworks.sources.tables import table_path
-from lakeworks.streaming.common import (latest_entries, read_change_log, run_until_caught_up,
+from lakeworks.streaming.common import (fold_changes, latest_entries, read_change_log, run_until_caught_up,
                                         stream_source, write_batch)
 
 EXTRACT_SCHEMA = ("order_id bigint, order_date date, customer_id bigint, order_status string, "
                   "updated_at timestamp_ntz, load_date date")
+CURRENT_SCHEMA = "order_id bigint, customer_id bigint, order_date date, order_status string, updated_at timestamp_ntz"
 CURRENT_COLUMNS = ("customer_id", "order_date", "order_status", "updated_at")
 
 
@@ -31,12 +32,12 @@ def order_upsert_stream(spark: SparkSession, source: str, changes: str, checkpoi
         F.max(F.struct("updated_at", "customer_id", "order_date", "order_status")).alias("v"))
     flat = current.select("order_id", *[F.col("v")[c].alias(c) for c in CURRENT_COLUMNS])
     run_until_caught_up(flat, checkpoint, lambda b, i: write_batch(b, changes, i), output_mode="update")
+    fold_changes(spark, changes, CURRENT_SCHEMA, ["order_id"])
 
 
 def read_current_orders(spark: SparkSession, changes: str) -> DataFrame:
     """The current-state orders table, status trimmed and upper-cased."""
-    log = read_change_log(spark, changes, "order_id bigint, customer_id bigint, order_date date, "
-                                          "order_status string, updated_at timestamp_ntz")
+    log = read_change_log(spark, changes, CURRENT_SCHEMA)
     latest = latest_entries(log, ["order_id"], list(CURRENT_COLUMNS))
     return latest.select("order_id", "customer_id", "order_date",
                          normalize_status(F.col("order_status")).alias("order_status"), "updated_at")

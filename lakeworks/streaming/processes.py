@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeworks.plans.processes import MIB, cpu_mean
 from lakeworks.session import scratch_path
 from lakeworks.sources.tables import table_path
-from lakeworks.streaming.common import read_change_log, run_until_caught_up, stream_source, write_batch
+from lakeworks.streaming.common import fold_changes, read_change_log, run_until_caught_up, stream_source, write_batch
 
 SAMPLES_SCHEMA = ("sample_id bigint, sampled_at timestamp_ntz, received_at timestamp_ntz, host string, "
                   "pid int, name string, cmdline array<string>, cpu_num int, num_threads int, "
@@ -31,6 +31,7 @@ def host_window_stream(spark: SparkSession, source: str, log: str, checkpoint: s
         write_batch(rows.dropDuplicates(["sample_id"]), log, batch_id)
 
     run_until_caught_up(samples, checkpoint, append)
+    fold_changes(spark, log, LOG_SCHEMA, ["sample_id"])
 
 
 def read_host_windows(spark: SparkSession, log: str, window_minutes: int = 5) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from lakeworks.operators.aggregates import rank_rows
 from lakeworks.operators import aggregates as agg
 from lakeworks.operators import frames
 from lakeworks.operators.tokens import tokenize, word_count, word_lookup
@@ -44,3 +45,11 @@ def test_top_k_ranks(spark):
     df = spark.createDataFrame([("x", 3), ("y", 3), ("z", 1), (None, 3)], "c string, n int")
     ranked = agg.top_k(df, [F.col("n").desc(), F.col("c").asc_nulls_last()], 3).collect()
     assert [(r["rank"], r.c) for r in ranked] == [(1, "x"), (2, "y"), (3, None)]
+
+
+def test_ranks_need_no_single_task(spark):
+    rows = spark.range(5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("v"), F.lit("x").alias("other"))
+    ranked = rank_rows(rows, [F.col("v").desc()])
+    assert sorted((r["rank"], r["v"]) for r in ranked.collect()) == [(i + 1, 4999 - i) for i in range(5000)]
+    assert "Window" not in ranked._jdf.queryExecution().executedPlan().toString()
+    assert rank_rows(rows.where("v < 0"), [F.col("v")]).collect() == []

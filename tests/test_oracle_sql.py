@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from lakeworks.plans import citizen_reports, citizen_search, orders, processes
+from lakeworks.plans import citizen_reports, citizen_search, order_changes, orders, processes
 
 TABLES = ("citizen_lines", "order_extract", "proc_samples", "text_files", "docx_files")
 
@@ -36,6 +36,7 @@ CASES = {
     "orders_by_day_status": (orders.orders_by_day_status, orders.ORDERS_BY_DAY_STATUS_SQL),
     "customer_order_summary": (orders.customer_order_summary, orders.CUSTOMER_ORDER_SUMMARY_SQL),
     "late_order_versions": (orders.late_order_versions, orders.LATE_ORDER_VERSIONS_SQL),
+    "open_order_changes": (order_changes.open_order_changes, order_changes.OPEN_ORDER_CHANGES_SQL),
     "process_resource_metrics": (processes.process_resource_metrics, processes.PROCESS_RESOURCE_METRICS_SQL),
     "top_memory_processes": (processes.top_memory_processes, processes.TOP_MEMORY_PROCESSES_SQL),
     "sample_arrival_lag": (processes.sample_arrival_lag, processes.SAMPLE_ARRIVAL_LAG_SQL),
