@@ -91,5 +91,5 @@ def fold_changes(spark: SparkSession, log_path: str, schema: str, keys: Sequence
 
 def latest_entries(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The newest entry per key: values from the greatest batch_id carrying it."""
-    best = F.max(F.struct(F.col("batch_id"), *[F.col(v) for v in values])).alias("_b")
+    best = F.max(F.struct(F.col("batch_id").alias("_order"), *[F.col(v) for v in values])).alias("_b")
     return log.groupBy(*keys).agg(best).select(*keys, *[F.col("_b")[v].alias(v) for v in values])
