@@ -47,5 +47,16 @@ def test_text_with_the_label_of_another_language_is_rejected(spark, mid_dir):
     assert kept[True] < 0.2 and kept[False] > 0.99
 
 
+def test_long_common_words_are_compared(spark):
+    # Made-up texts in a language whose common words all take more than eight bytes.
+    common = ["который", "потому", "сегодня", "человек", "поэтому"]
+    own = [" ".join(common[(i + k) % 5] if k % 2 else f"w{i}x{k}" for k in range(120)) for i in range(40)]
+    strange = " ".join(f"v{k}" for k in range(120))
+    documents = make_documents(spark, own + [strange]).withColumn("lang", F.lit("ru"))
+    judged = {r.doc_id: r for r in judge_documents(documents, max_class_distance=1.0).select("document.doc_id", "kept", "word_distance").collect()}
+    assert all(judged[i].kept for i in range(40)) and not judged[40].kept
+    assert judged[40].word_distance > 0.5 > judged[0].word_distance
+
+
 def test_empty_table(spark):
     assert judge_documents(spark.createDataFrame([], SCHEMA)).count() == 0
