@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from lakeworks.llm.byte_passages import remove_repeated_bytes
+from lakeworks.llm.repeats import Bytes, equal_windows, repeated_spans
 from lakeworks.llm.word_passages import remove_repeated_passages
 from tests.llm.rows import SCHEMA, make_documents, odd_texts, whitespace_words
 
@@ -65,3 +66,19 @@ def test_many_identical_rows(spark):
     assert {tuple(r) for r in found} == {(7, len(text), len(text), 2000), (8, 2000, 2000, 1), (9, 21, 0, 2)}
     words = {(r.doc_id, r.n_removed > 0) for r in remove_repeated_passages(rows).collect()}
     assert words == {(7, False), (8, True), (9, False)}
+
+
+def test_copies_are_not_compared_again(spark):
+    """Forty copies of a text and one text that ends otherwise: only the pieces around the difference meet."""
+    text = " ".join(f"w{i}" for i in range(2000))
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted(numbers, first, *rest):
+        compared.add(len(first))
+        return equal_windows(numbers, first, *rest)
+
+    documents = make_documents(spark, [text] * 40 + [text[:5000] + " and another end"])
+    spans = repeated_spans(documents, Bytes, 400, 64, after_first_document=False, large_bucket=5000, together_bytes=1 << 21, compare_windows=counted)
+    assert {r.doc_id: r.stop for r in spans.selectExpr("doc_id", "inline(spans)").groupBy("doc_id").agg({"stop": "max"}).toDF("doc_id", "stop").collect()} \
+        == {i: len(text) for i in range(40)} | {40: 5000}
+    assert 2 <= compared.value < 10
