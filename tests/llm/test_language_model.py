@@ -53,6 +53,12 @@ def test_words_join_the_class_of_their_neighbours(spark):
     assert dict(map(tuple, likeliest_classes(neighbours, pairs, 2).collect())) == {"a": 0, "b": 1}
 
 
+def test_neighbours_are_shuffled_once(spark, capsys):
+    neighbours = spark.createDataFrame([("a", 1, 3)], "word string, slot long, n long")
+    likeliest_classes(neighbours, np.ones((3, 3)), 2).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("share", [4e-6, 0.01])
 def test_rare_words_are_classed_by_neighbours(spark, share):
     """Made-up texts in which rare words with one ending stand where a frequent word does: between 'left' and 'up', or 'right' and 'down'."""
